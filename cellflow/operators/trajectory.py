@@ -32,7 +32,7 @@ def step_metrics(clean: DataFrame) -> DataFrame:
     }).drop("prev_ts", "prev_record_id", "prev_lon", "prev_lat")
 
 
-def cell_visits(clean: DataFrame, max_gap_s: int = 3600) -> DataFrame:
+def cell_visits(clean: DataFrame, max_gap_s: int = 3600, keep_bucket: bool = False) -> DataFrame:
     """Cut each subscriber's records into unbroken runs at one cell.
 
     A visit starts at the first record, whenever the cell changes and whenever
@@ -48,7 +48,7 @@ def cell_visits(clean: DataFrame, max_gap_s: int = 3600) -> DataFrame:
     flagged = n.withColumn("_start", starts.cast("bigint"))
     numbered = seq.with_running_sum(flagged, "_start", "visit_seq")
     visits = numbered.groupBy("subscriber_id", "visit_seq").agg(
-        F.min(F.struct("ts", "cell_id", "lon", "lat", "zone_id")).alias("_f"),
+        F.min(F.struct("ts", "cell_id", "lon", "lat", "zone_id", seq.BUCKET)).alias("_f"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("n_records"),
     )
@@ -59,12 +59,14 @@ def cell_visits(clean: DataFrame, max_gap_s: int = 3600) -> DataFrame:
         F.col("_f.ts").alias("start_ts"), "end_ts",
         micros_between(F.col("_f.ts"), F.col("end_ts")).alias("duration_us"),
         "n_records",
+        *([F.col(f"_f.{seq.BUCKET}").alias(seq.BUCKET)] if keep_bucket else []),
     )
 
 
-def detect_stays(visits: DataFrame, min_duration_s: int = 900) -> DataFrame:
+def detect_stays(visits: DataFrame, min_duration_s: int = 900, keep_bucket: bool = False) -> DataFrame:
     """Visits lasting at least ``min_duration_s``; ``visit_seq`` keeps its number."""
-    return visits.where(F.col("duration_us") >= F.lit(int(min_duration_s) * US_PER_S)).select(*VISIT_COLUMNS)
+    cols = VISIT_COLUMNS + ([seq.BUCKET] if keep_bucket and seq.BUCKET in visits.columns else [])
+    return visits.where(F.col("duration_us") >= F.lit(int(min_duration_s) * US_PER_S)).select(*cols)
 
 
 def extract_trips(stays: DataFrame, max_duration_s: int = 14400) -> DataFrame:
@@ -72,10 +74,11 @@ def extract_trips(stays: DataFrame, max_duration_s: int = 14400) -> DataFrame:
 
     Each stay pairs only with the subscriber's next stay; it is a trip when the
     cells differ and the next stay starts at most ``max_duration_s`` after this
-    one ends. Stays are bucketed by day (a subscriber has at most a few dozen
-    stays a day), so this is balanced however active the subscriber is.
+    one ends. Stays keep the bucket of their first record, or are bucketed by
+    day (a subscriber has at most a few dozen stays a day), so this is
+    balanced however active the subscriber is.
     """
-    b = seq.day_buckets(stays, "start_ts")
+    b = stays if seq.BUCKET in stays.columns else seq.day_buckets(stays, "start_ts")
     n = seq.with_neighbours(b, ["cell_id", "lon", "lat", "zone_id", "start_ts"], prev=False,
                             order=("visit_seq",))
     gap = micros_between("end_ts", "next_start_ts")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellflow.operators import cleaning, population
+from cellflow.operators import cleaning, network, population, quality, subscriber
 from cellflow.plans.inputs import Inputs
-from cellflow.schemas import LOCATED_COLUMNS, TRIP_COLUMNS, VISIT_COLUMNS
+from cellflow.schemas import ANCHOR_COLUMNS, LOCATED_COLUMNS, TRIP_COLUMNS, VISIT_COLUMNS
 
 
 def validate_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def cell_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Visits of at least 15 minutes."""
-    return Inputs(spark, folder).stays
+    return Inputs(spark, folder).stays.select(*VISIT_COLUMNS)
 
 
 def extract_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,217 @@ def extract_trips(spark: SparkSession, folder: str) -> DataFrame:
 def od_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and distinct travellers per origin and destination zone."""
     return population.od_matrix(Inputs(spark, folder).trips)
+
+
+def pseudonymize_subscribers(spark: SparkSession, folder: str, secret: str = "sK3y-2024") -> DataFrame:
+    """Every row with subscriber_id replaced by a keyed SHA-256 pseudonym."""
+    return cleaning.pseudonymize(Inputs(spark, folder).signals, secret)
+
+
+def keep_active(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers seen on at least 7 dates with at least 50 records."""
+    return cleaning.keep_active(Inputs(spark, folder).deduplicated)
+
+
+def step_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance, time and speed from each clean record to the previous one."""
+    return Inputs(spark, folder).steps.select(
+        "record_id", "subscriber_id", "ts", "cell_id", "step_m", "step_us", "speed_kmh"
+    )
+
+
+def positions_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber's latest recent record at every whole hour."""
+    return Inputs(spark, folder).positions
+
+
+def home_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and workplace cells per subscriber."""
+    return Inputs(spark, folder).anchors.select(*ANCHOR_COLUMNS)
+
+
+def top_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber's three cells with most stay time."""
+    return subscriber.top_locations(Inputs(spark, folder).stays)
+
+
+def mobility_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct places, radius of gyration and location entropy per subscriber."""
+    return subscriber.mobility_metrics(Inputs(spark, folder).stays)
+
+
+def daily_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of daily movement patterns."""
+    return subscriber.daily_chains(Inputs(spark, folder).stays)
+
+
+def od_matrix_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Origin-destination matrix by hour of departure."""
+    return population.od_matrix(Inputs(spark, folder).trips, bucket_s=3600)
+
+
+def od_district_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Origin-destination matrix between districts by weekday or weekend."""
+    i = Inputs(spark, folder)
+    return population.od_district_matrix(i.trips, i.zones)
+
+
+def od_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Origin-destination matrix by trip purpose."""
+    i = Inputs(spark, folder)
+    return population.od_by_purpose(i.trips, i.anchors)
+
+
+def commute_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Home-to-work flows between zones with mean distance."""
+    i = Inputs(spark, folder)
+    return population.commute_matrix(i.anchors, i.cell_dim)
+
+
+def zone_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Present subscribers and census-scaled estimate per zone and hour."""
+    i = Inputs(spark, folder)
+    return population.zone_population(i.positions, i.anchors, i.zones)
+
+
+def cell_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly records and subscribers at cell, zone, district and network level."""
+    i = Inputs(spark, folder)
+    return population.cell_load(i.located, i.cell_zones)
+
+
+def cell_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between consecutive cell visits with their share per origin cell."""
+    return population.cell_transitions(Inputs(spark, folder).visits)
+
+
+def suppress_small_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone-to-zone matrix without rows of fewer than 15 subscribers."""
+    return population.suppress_small_counts(population.od_matrix(Inputs(spark, folder).trips))
+
+
+def night_population_vs_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Detected residents against census population per zone."""
+    i = Inputs(spark, folder)
+    return population.night_population_vs_census(i.anchors, i.zones)
+
+
+def zone_dwell_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Person-hours in stays per zone and date."""
+    return population.zone_dwell_hours(Inputs(spark, folder).stays)
+
+
+def trip_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip distance distribution by weekday or weekend."""
+    return population.trip_distance_histogram(Inputs(spark, folder).trips)
+
+
+def trip_duration_by_od(spark: SparkSession, folder: str) -> DataFrame:
+    """Travel time statistics per zone pair."""
+    return population.trip_duration_by_od(Inputs(spark, folder).trips)
+
+
+def commute_time_by_home_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Morning commute time per home zone."""
+    i = Inputs(spark, folder)
+    return population.commute_time_by_home_zone(i.trips, i.anchors)
+
+
+def zone_inflow_outflow_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly arrivals and departures per zone."""
+    return population.zone_inflow_outflow_hourly(Inputs(spark, folder).trips)
+
+
+def home_relocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriber-weeks whose home zone changed."""
+    return subscriber.home_relocation(Inputs(spark, folder).stays)
+
+
+def visitors_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily visitors per zone."""
+    i = Inputs(spark, folder)
+    return population.visitors_by_zone(i.clean, i.table("subscribers"))
+
+
+def segment_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily activity by customer segment and event type."""
+    i = Inputs(spark, folder)
+    return population.segment_activity_daily(i.deduplicated, i.table("subscribers"))
+
+
+def subscriber_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per subscriber and day with activity and distance."""
+    return subscriber.subscriber_daily_summary(Inputs(spark, folder).steps)
+
+
+def trip_tours(spark: SparkSession, folder: str) -> DataFrame:
+    """Home-based tours."""
+    i = Inputs(spark, folder)
+    return subscriber.trip_tours(i.trips, i.anchors)
+
+
+def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily data-quality counts by arrival date."""
+    i = Inputs(spark, folder)
+    return quality.rejects_summary(i.signals, i.deduplicated)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay bands per event date."""
+    return quality.late_arrival_report(Inputs(spark, folder).signals)
+
+
+def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Redelivered and double-logged records per day."""
+    return quality.duplicate_report(Inputs(spark, folder).signals)
+
+
+def unknown_cells_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells in traffic but missing from the inventory."""
+    i = Inputs(spark, folder)
+    unknown = cleaning.unknown_cell_records(i.deduplicated, i.cells)
+    return quality.unknown_cells_report(unknown, i.table("cell_updates"))
+
+
+def observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber: longest silence, active hours and span."""
+    return subscriber.observation_gaps(Inputs(spark, folder).deduplicated_bucketed)
+
+
+def cell_peak_hours_topk(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest cells per day by peak-hour subscribers."""
+    return network.cell_peak_hours_topk(Inputs(spark, folder).located)
+
+
+def cell_handover_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring cells from quick successive records."""
+    i = Inputs(spark, folder)
+    located = cleaning.locate(i.deduplicated_bucketed, i.cell_dim)
+    return network.cell_handover_pairs(located, i.cell_dim)
+
+
+def cell_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected clusters of the handover neighbour graph."""
+    return network.cell_graph_components(cell_handover_pairs(spark, folder))
+
+
+def zone_activity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone-hours far from the usual level of their hour of the week."""
+    return population.zone_activity_anomalies(zone_population(spark, folder))
+
+
+def approx_distinct_subscribers_zone_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct subscribers per zone and date."""
+    return population.approx_distinct_subscribers_zone_day(Inputs(spark, folder).clean)
+
+
+def approx_trip_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of trip distance per origin zone."""
+    return population.approx_trip_distance_quantiles(Inputs(spark, folder).trips)
+
+
+def home_detection_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Detected home zones against the zones reported in the travel survey."""
+    from cellflow.operators import models
+    i = Inputs(spark, folder)
+    return models.home_detection_validation(i.anchors, i.table("travel_survey"))

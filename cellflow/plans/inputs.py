@@ -64,6 +64,12 @@ class Inputs:
         """Valid, deduplicated records at cells with a position (no drift cleaning)."""
         return cleaning.locate(self.deduplicated, self.cell_dim)
 
+    @cached_property
+    def deduplicated_bucketed(self) -> DataFrame:
+        """Deduplicated valid records with ``_bucket`` for ordered steps."""
+        return seq.assign_buckets(self.deduplicated, source=self.valid.select("subscriber_id", "ts"),
+                                  split_rows=self.split_rows)
+
     @cached_property
     def prepared(self) -> DataFrame:
         return cleaning.prepare(self.signals, self.cell_dim, split_rows=self.split_rows)
@@ -84,11 +90,15 @@ class Inputs:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return trajectory.cell_visits(self.clean)
+        return trajectory.cell_visits(self.clean, keep_bucket=True)
 
     @cached_property
     def stays(self) -> DataFrame:
-        return materialize(trajectory.detect_stays(self.visits))
+        return materialize(trajectory.detect_stays(self.visits, keep_bucket=True))
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        return trajectory.step_metrics(self.clean)
 
     @cached_property
     def trips(self) -> DataFrame:
