@@ -15,6 +15,7 @@ from cellflow.functions.timefn import micros_between
 from cellflow.operators import sequence as seq
 from cellflow.operators.joins import broadcast_if_small
 from cellflow.schemas import LOCATED_COLUMNS
+from cellflow.session import materialize
 
 SIGNAL_COLUMNS = ["record_id", "subscriber_id", "ts", "cell_id", "event_type", "received_ts"]
 DEDUP_KEY = ["subscriber_id", "ts", "cell_id"]
@@ -100,7 +101,8 @@ def remove_drift(located: DataFrame, max_kmh: float = 200.0) -> DataFrame:
     A record with a previous record p and a next record n is dropped when the
     steps p -> it and it -> n are both too fast while p -> n is not. Decisions
     use the original neighbours in one pass; first and last records stay.
-    ``located`` must carry ``_bucket`` (see :func:`prepare`).
+    ``located`` must carry ``_bucket`` (see :func:`prepare`). The result is
+    checkpointed: the ordered steps after it read it several times.
     """
     n = seq.with_neighbours(located, ["lon", "lat"])
     into = too_fast(haversine_m("prev_lon", "prev_lat", "lon", "lat"),
@@ -110,7 +112,7 @@ def remove_drift(located: DataFrame, max_kmh: float = 200.0) -> DataFrame:
     direct = too_fast(haversine_m("prev_lon", "prev_lat", "next_lon", "next_lat"),
                       micros_between("prev_ts", "next_ts"), max_kmh)
     spike = F.col("prev_ts").isNotNull() & F.col("next_ts").isNotNull() & into & out_of & ~direct
-    return n.where(~spike).select(*located.columns)
+    return materialize(n.where(~spike).select(*located.columns))
 
 
 def suppress_ping_pong(located: DataFrame, max_span_s: int = 600) -> DataFrame:
@@ -132,7 +134,7 @@ def suppress_ping_pong(located: DataFrame, max_span_s: int = 600) -> DataFrame:
         "_settled", ~F.col("is_bounce")
     )
     carried = seq.with_carry(flagged, "_settled", ["cell_id", "lon", "lat", "zone_id"], "_at")
-    return carried.select(
+    return materialize(carried.select(
         *[c for c in located.columns if c not in ("cell_id", "lon", "lat", "zone_id")],
         F.col("_at.cell_id").alias("cell_id"),
         F.col("_at.lon").alias("lon"),
@@ -140,7 +142,7 @@ def suppress_ping_pong(located: DataFrame, max_span_s: int = 600) -> DataFrame:
         F.col("_at.zone_id").alias("zone_id"),
         F.col("cell_id").alias("orig_cell_id"),
         "is_bounce",
-    )
+    ))
 
 
 def prepare(signals: DataFrame, cell_dim: DataFrame, split_rows: int = seq.DEFAULT_SPLIT_ROWS) -> DataFrame:

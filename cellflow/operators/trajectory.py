@@ -9,6 +9,7 @@ from cellflow.functions.geo import haversine_m
 from cellflow.functions.timefn import US_PER_S, epoch_us, from_epoch_us, micros_between
 from cellflow.operators import sequence as seq
 from cellflow.schemas import TRIP_COLUMNS, VISIT_COLUMNS
+from cellflow.session import materialize
 
 
 def _bucketed(df: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def cell_visits(clean: DataFrame, max_gap_s: int = 3600, keep_bucket: bool = Fal
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("n_records"),
     )
-    return visits.select(
+    return materialize(visits.select(
         "subscriber_id", "visit_seq",
         F.col("_f.cell_id").alias("cell_id"), F.col("_f.lon").alias("lon"),
         F.col("_f.lat").alias("lat"), F.col("_f.zone_id").alias("zone_id"),
@@ -60,7 +61,7 @@ def cell_visits(clean: DataFrame, max_gap_s: int = 3600, keep_bucket: bool = Fal
         micros_between(F.col("_f.ts"), F.col("end_ts")).alias("duration_us"),
         "n_records",
         *([F.col(f"_f.{seq.BUCKET}").alias(seq.BUCKET)] if keep_bucket else []),
-    )
+    ))
 
 
 def detect_stays(visits: DataFrame, min_duration_s: int = 900, keep_bucket: bool = False) -> DataFrame:

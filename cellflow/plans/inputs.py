@@ -49,7 +49,7 @@ class Inputs:
 
     @cached_property
     def cell_dim(self) -> DataFrame:
-        return zones.cell_dimension(self.cells, self.zones)
+        return materialize(zones.cell_dimension(self.cells, self.zones))
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -76,7 +76,7 @@ class Inputs:
 
     @cached_property
     def drift_free(self) -> DataFrame:
-        return materialize(cleaning.remove_drift(self.prepared))
+        return cleaning.remove_drift(self.prepared)
 
     @cached_property
     def ping_pong(self) -> DataFrame:
@@ -86,7 +86,7 @@ class Inputs:
     def clean(self) -> DataFrame:
         """Clean records with ``_bucket`` kept for the ordered steps downstream."""
         cols = [c for c in self.ping_pong.columns if c not in ("orig_cell_id", "is_bounce")]
-        return materialize(self.ping_pong.select(*cols))
+        return self.ping_pong.select(*cols)
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -94,7 +94,7 @@ class Inputs:
 
     @cached_property
     def stays(self) -> DataFrame:
-        return materialize(trajectory.detect_stays(self.visits, keep_bucket=True))
+        return trajectory.detect_stays(self.visits, keep_bucket=True)
 
     @cached_property
     def steps(self) -> DataFrame:
