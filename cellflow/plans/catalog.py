@@ -284,3 +284,73 @@ def home_detection_validation(spark: SparkSession, folder: str) -> DataFrame:
     from cellflow.operators import models
     i = Inputs(spark, folder)
     return models.home_detection_validation(i.anchors, i.table("travel_survey"))
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    from cellflow.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def ingest_signals_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records stored by event date, invalid rows quarantined."""
+    from cellflow.plans import jobs
+    return jobs.ingest_signals_daily(spark, Inputs(spark, folder).signals, _out(spark, "signals_daily"),
+                                     _out(spark, "signals_rejects"))
+
+
+def ingest_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy probe lines parsed into records, bad lines quarantined."""
+    from cellflow.plans import jobs
+    i = Inputs(spark, folder)
+    return jobs.ingest_feed_lines(spark, i.table("feed_lines"), i.cells, _out(spark, "feed_records"),
+                                  _out(spark, "feed_rejects"))
+
+
+def unified_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records and the parsed legacy feed merged and deduplicated."""
+    from cellflow.plans import jobs
+    i = Inputs(spark, folder)
+    return jobs.unified_signals(spark, i.signals, i.table("feed_lines"), i.cells, _out(spark, "unified"))
+
+
+def stays_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stays table, written once by start date."""
+    from cellflow.plans import jobs
+    i = Inputs(spark, folder)
+    return jobs.stays_table(spark, i.signals, i.cells, i.zones, _out(spark, "stays"))
+
+
+def od_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The published zone-to-zone trip matrix."""
+    from cellflow.plans import jobs
+    i = Inputs(spark, folder)
+    return jobs.od_matrix_job(spark, i.signals, i.cells, i.zones, _out(spark, "od_published"))
+
+
+def population_by_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly census-scaled population per zone, written by date."""
+    from cellflow.plans import jobs
+    i = Inputs(spark, folder)
+    return jobs.population_by_hour_job(spark, i.signals, i.cells, i.zones, _out(spark, "population"))
+
+
+def cell_inventory_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The cell inventory after the change log."""
+    from cellflow.plans import jobs
+    i = Inputs(spark, folder)
+    return jobs.cell_inventory_merge(spark, i.cells, i.table("cell_updates"), _out(spark, "cells_current"))
+
+
+def cell_inventory_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versioned cell inventory with validity intervals."""
+    from cellflow.operators import inventory
+    i = Inputs(spark, folder)
+    return inventory.cell_inventory_history(i.cells, i.table("cell_updates"))
+
+
+def locate_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records located by the cell version valid at their time."""
+    from cellflow.operators import inventory
+    i = Inputs(spark, folder)
+    history = inventory.cell_inventory_history(i.cells, i.table("cell_updates"))
+    return inventory.locate_as_of(i.deduplicated, history, i.zones)

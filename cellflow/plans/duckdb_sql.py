@@ -595,3 +595,47 @@ SELECT lt.subscriber_id, lt.home_zone_id AS reported_zone, a.home_zone AS detect
        lt.home_zone_id = a.home_zone AS same_zone,
        (lt.home_zone_id // 100) = (a.home_zone // 100) AS same_district
 FROM lt LEFT JOIN anchors a ON lt.subscriber_id = a.subscriber_id"""
+
+INGEST_SIGNALS_DAILY_SQL = _with(DEDUP_CTE) + " SELECT *, CAST(ts AS DATE) AS date FROM dedup"
+
+STAYS_TABLE_SQL = DETECT_STAYS_SQL
+OD_MATRIX_JOB_SQL = SUPPRESS_SMALL_COUNTS_SQL
+POPULATION_BY_HOUR_JOB_SQL = ZONE_POPULATION_SQL
+
+FEED_CTE = r"""
+fp AS (
+  SELECT line_id, src_file,
+    CASE WHEN regexp_full_match(regexp_replace(msisdn, '^\s+|\s+$', '', 'g'), '[0-9]{1,19}')
+         THEN try_cast(regexp_replace(msisdn, '^\s+|\s+$', '', 'g') AS BIGINT) END AS subscriber_id,
+    CASE WHEN regexp_full_match(regexp_replace(evt_time, '^\s+|\s+$', '', 'g'),
+                                '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(regexp_replace(evt_time, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S') END AS ts,
+    CASE WHEN regexp_full_match(regexp_replace(lac, '^\s+|\s+$', '', 'g'), '[0-9]+')
+         THEN try_cast(regexp_replace(lac, '^\s+|\s+$', '', 'g') AS INTEGER) END AS plac,
+    CASE WHEN regexp_full_match(regexp_replace(ci, '^\s+|\s+$', '', 'g'), '[0-9]+')
+         THEN try_cast(regexp_replace(ci, '^\s+|\s+$', '', 'g') AS INTEGER) END AS pci,
+    CASE upper(regexp_replace(evt, '^\s+|\s+$', '', 'g'))
+      WHEN 'MOC' THEN 'call_out' WHEN 'MTC' THEN 'call_in' WHEN 'SMS' THEN 'sms' WHEN 'GPRS' THEN 'data'
+      WHEN 'HO' THEN 'handover' WHEN 'LU' THEN 'location_update' WHEN 'PLU' THEN 'periodic_update'
+      WHEN 'ATT' THEN 'attach' WHEN 'DET' THEN 'detach' END AS event_type
+  FROM feed_lines
+),
+fk AS (
+  SELECT fp.line_id AS record_id, fp.subscriber_id, fp.ts, c.cell_id, fp.event_type, fp.src_file
+  FROM fp JOIN cells c ON fp.plac = c.lac AND fp.pci = c.ci
+  WHERE fp.subscriber_id IS NOT NULL AND fp.ts IS NOT NULL
+),
+feed_kept AS (
+  SELECT * FROM fk QUALIFY row_number() OVER (PARTITION BY subscriber_id, ts, cell_id ORDER BY record_id) = 1
+)"""
+
+INGEST_FEED_LINES_SQL = _with(FEED_CTE) + " SELECT * FROM feed_kept"
+
+UNIFIED_SIGNALS_SQL = _with(DEDUP_CTE, FEED_CTE) + """,
+u AS (
+  SELECT 0 AS rk, 'signals' AS source, record_id, subscriber_id, ts, cell_id, event_type FROM dedup
+  UNION ALL
+  SELECT 1 AS rk, 'feed' AS source, record_id, subscriber_id, ts, cell_id, event_type FROM feed_kept
+)
+SELECT source, record_id, subscriber_id, ts, cell_id, event_type FROM u
+QUALIFY row_number() OVER (PARTITION BY subscriber_id, ts, cell_id ORDER BY rk, record_id) = 1"""

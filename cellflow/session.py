@@ -61,14 +61,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Write ``df`` as Parquet below the shared checkpoint folder and continue from the copy.
 
     Used where several later steps read one intermediate result: it cuts the
     lineage (so a lost executor does not replay the whole chain) and keeps the
     query plans small.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
