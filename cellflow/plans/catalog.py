@@ -354,3 +354,82 @@ def locate_as_of(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     history = inventory.cell_inventory_history(i.cells, i.table("cell_updates"))
     return inventory.locate_as_of(i.deduplicated, history, i.zones)
+
+
+class _StreamRun:
+    """Folders of one streaming run: the clean record table and per-query sinks."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        from cellflow.session import scratch_path
+        from cellflow.sources.tables import table_path
+        from cellflow.streaming import jobs as streams
+        self.spark = spark
+        self.base = scratch_path(spark, "stream")
+        self.signals_path = table_path(folder, "signals")
+        self.inputs = Inputs(spark, folder)
+        self.streams = streams
+        self.clean_path = f"{self.base}/clean"
+
+    def clean(self) -> DataFrame:
+        return self.streams.run_clean(self.spark, self.signals_path, self.inputs.cell_dim, self.clean_path,
+                                      f"{self.base}/ckpt/clean")
+
+    def sink(self, name: str) -> tuple[str, str]:
+        return f"{self.base}/{name}", f"{self.base}/ckpt/{name}"
+
+
+def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The record stream validated, deduplicated and located as it arrives."""
+    return _StreamRun(spark, folder).clean()
+
+
+def stream_zone_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and distinct subscribers per zone in hourly windows of the clean stream."""
+    run = _StreamRun(spark, folder)
+    run.clean()
+    return run.streams.windowed_counts(spark, run.clean_path, *run.sink("zone_activity"))
+
+
+def live_zone_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw record stream to hourly zone activity, restart-safe."""
+    return stream_zone_activity(spark, folder)
+
+
+def stream_zone_activity_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct subscribers per zone in sliding hourly windows every 15 minutes."""
+    run = _StreamRun(spark, folder)
+    run.clean()
+    return run.streams.windowed_counts(spark, run.clean_path, *run.sink("zone_sliding"), slide="15 minutes",
+                                       exact=False)
+
+
+def stream_cell_load_alerts(spark: SparkSession, folder: str, threshold: int = 50) -> DataFrame:
+    """Five-minute windows in which a cell sees at least ``threshold`` distinct subscribers."""
+    from pyspark.sql import functions as F
+    run = _StreamRun(spark, folder)
+    run.clean()
+    counts = run.streams.windowed_counts(spark, run.clean_path, *run.sink("cell_load"), key="cell_id",
+                                         window="5 minutes")
+    return counts.where(F.col("n_subscribers") >= threshold).select(
+        "window_start", "cell_id", "n_subscribers", "n_records"
+    )
+
+
+def stream_cell_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity sessions per subscriber and cell, closed after an hour without records."""
+    run = _StreamRun(spark, folder)
+    run.clean()
+    return run.streams.cell_sessions(spark, run.clean_path, *run.sink("sessions"))
+
+
+def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber's latest known cell, kept by upsert from the stream."""
+    run = _StreamRun(spark, folder)
+    run.clean()
+    return run.streams.last_seen(spark, run.clean_path, *run.sink("last_seen"))
+
+
+def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records arriving too late for the live jobs, per hour of arrival."""
+    run = _StreamRun(spark, folder)
+    return run.streams.late_records(spark, run.signals_path, *run.sink("late"))

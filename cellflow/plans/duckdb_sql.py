@@ -639,3 +639,39 @@ u AS (
 )
 SELECT source, record_id, subscriber_id, ts, cell_id, event_type FROM u
 QUALIFY row_number() OVER (PARTITION BY subscriber_id, ts, cell_id ORDER BY rk, record_id) = 1"""
+
+STREAM_KEYS_CTE = """
+stream_keys AS (
+  SELECT DISTINCT s.subscriber_id, s.ts, s.cell_id, c.zone_id
+  FROM signals s JOIN cell_dim c ON s.cell_id = c.cell_id
+  WHERE s.subscriber_id IS NOT NULL AND s.ts IS NOT NULL
+    AND epoch_us(s.received_ts) - epoch_us(s.ts) <= 600000000
+)"""
+
+STREAM_ZONE_ACTIVITY_SQL = _with(CELL_DIM_CTE, STREAM_KEYS_CTE) + f"""
+SELECT {_hour("ts")} AS window_start, {_hour("ts")} + INTERVAL 1 HOUR AS window_end, zone_id,
+       CAST(count(*) AS BIGINT) AS n_records, CAST(count(DISTINCT subscriber_id) AS BIGINT) AS n_subscribers
+FROM stream_keys WHERE zone_id IS NOT NULL GROUP BY ALL"""
+
+LIVE_ZONE_ACTIVITY_SQL = STREAM_ZONE_ACTIVITY_SQL
+
+STREAM_CELL_LOAD_ALERTS_SQL = _with(CELL_DIM_CTE, STREAM_KEYS_CTE) + """
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, cell_id,
+       CAST(count(DISTINCT subscriber_id) AS BIGINT) AS n_subscribers, CAST(count(*) AS BIGINT) AS n_records
+FROM stream_keys GROUP BY ALL HAVING count(DISTINCT subscriber_id) >= 50"""
+
+STREAM_CELL_SESSIONS_SQL = _with(CELL_DIM_CTE, STREAM_KEYS_CTE) + """,
+g AS (SELECT *, CASE WHEN epoch_us(ts) - epoch_us(lag(ts) OVER w) < 3600000000 THEN 0 ELSE 1 END AS f
+      FROM stream_keys WINDOW w AS (PARTITION BY subscriber_id, cell_id ORDER BY ts)),
+s AS (SELECT *, sum(f) OVER (PARTITION BY subscriber_id, cell_id ORDER BY ts
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT subscriber_id, cell_id, min(ts) AS session_start, max(ts) + INTERVAL 1 HOUR AS session_end,
+       CAST(count(*) AS BIGINT) AS n_records
+FROM s GROUP BY subscriber_id, cell_id, sid"""
+
+STREAM_LATE_RECORDS_SQL = f"""
+SELECT {_hour("received_ts")} AS hour_ts, CAST(count(*) AS BIGINT) AS n_late,
+       CAST(floor(max(epoch_us(received_ts) - epoch_us(ts)) / 1000000) AS BIGINT) AS max_lag_s,
+       CAST(count(DISTINCT subscriber_id) AS BIGINT) AS n_subscribers
+FROM signals WHERE ts IS NOT NULL AND epoch_us(received_ts) - epoch_us(ts) > 600000000
+GROUP BY ALL"""
