@@ -24,3 +24,164 @@ def home_detection_validation(anchors: DataFrame, survey: DataFrame) -> DataFram
         (rep == det).alias("same_zone"),
         (F.floor(rep / 100) == F.floor(det / 100)).alias("same_district"),
     )
+
+
+def next_zone_predictor(stays: DataFrame, test_from: str = "2024-03-25 00:00:00") -> DataFrame:
+    """Score a per-subscriber first-order zone transition model on later stays.
+
+    Transitions are consecutive stays with a zone (in visit order). Those whose
+    second stay starts before ``test_from`` train: the prediction from zone a is
+    the zone most often following a for that subscriber (ties to the smaller
+    zone). Later transitions are scored: counted, predicted (a was seen in
+    training) and correct.
+    """
+    from cellflow.operators import sequence as seq
+
+    zoned = stays.where(F.col("zone_id").isNotNull())
+    zoned = zoned if seq.BUCKET in zoned.columns else seq.day_buckets(zoned, "start_ts")
+    n = seq.with_neighbours(zoned, ["zone_id"], nxt=False, order=("visit_seq",))
+    t = n.where(F.col("prev_visit_seq").isNotNull()).select(
+        "subscriber_id", F.col("prev_zone_id").alias("_a"), F.col("zone_id").alias("_b"),
+        (F.col("start_ts") < F.lit(test_from).cast("timestamp_ntz")).alias("_train"),
+    )
+    counts = t.where("_train").groupBy("subscriber_id", "_a", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    model = counts.groupBy("subscriber_id", "_a").agg(
+        F.max(F.struct(F.col("_c"), (-F.col("_b")).alias("_neg"), F.col("_b"))).alias("_m")
+    ).select("subscriber_id", "_a", F.col("_m._b").alias("_pred"))
+    test = t.where(~F.col("_train")).join(model, ["subscriber_id", "_a"], "left")
+    return test.groupBy("subscriber_id").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count("_pred").alias("n_predicted"),
+        F.count(F.when(F.col("_pred") == F.col("_b"), 1)).alias("n_correct"),
+    )
+
+
+def held_out(col: str = "subscriber_id") -> F.Column:
+    """Respondents held out for scoring: id mod 10 below 3."""
+    return F.pmod(F.col(col), F.lit(10)) < 3
+
+
+def device_features(records: DataFrame) -> DataFrame:
+    """Per subscriber: behaviour features from deduplicated records.
+
+    Activity volume and spread over days and hours, distinct cells, event-type
+    mix and regularity of the gaps between records. Computed with two
+    map-side combined aggregations (per subscriber and hour, then per
+    subscriber) plus the gap statistics from ordered neighbours.
+    """
+    from cellflow.functions.timefn import floor_ts, micros_between
+    from cellflow.operators import sequence as seq
+
+    event_types = ["data", "location_update", "periodic_update", "handover", "call_out", "call_in",
+                   "sms_out", "sms_in", "attach", "detach"]
+    n = seq.with_neighbours(records, [], nxt=False)
+    gap_s = micros_between("prev_ts", "ts") / F.lit(1e6)
+    per_hour = n.groupBy("subscriber_id", floor_ts("ts", 3600).alias("_h")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(gap_s).alias("_g"), F.sum(gap_s * gap_s).alias("_g2"), F.count(gap_s).alias("_gn"),
+        *[F.count(F.when(F.col("event_type") == e, 1)).alias(f"_e_{e}") for e in event_types],
+        F.count(F.when((F.hour("ts") < 6), 1)).alias("_night"),
+    )
+    cells = records.groupBy("subscriber_id", "cell_id").agg(F.count(F.lit(1)).alias("_c")).groupBy(
+        "subscriber_id").agg(F.count(F.lit(1)).alias("n_cells"))
+    days = records.groupBy("subscriber_id", F.to_date("ts").alias("_d")).agg(F.count(F.lit(1)).alias("_c")).groupBy(
+        "subscriber_id").agg(F.count(F.lit(1)).alias("n_days"))
+    agg = per_hour.groupBy("subscriber_id").agg(
+        F.sum("_n").alias("n_records"), F.count(F.lit(1)).alias("n_hours"),
+        F.sum("_g").alias("_g"), F.sum("_g2").alias("_g2"), F.sum("_gn").alias("_gn"),
+        *[F.sum(f"_e_{e}").alias(f"_e_{e}") for e in event_types], F.sum("_night").alias("_night"),
+    )
+    mean_gap = F.col("_g") / F.col("_gn")
+    sd_gap = F.sqrt(F.greatest(F.lit(0.0), F.col("_g2") / F.col("_gn") - mean_gap * mean_gap))
+    feats = agg.join(cells, "subscriber_id").join(days, "subscriber_id").select(
+        "subscriber_id",
+        F.log1p("n_records").alias("f_log_records"),
+        (F.col("n_records") / F.col("n_days")).alias("f_per_day"),
+        (F.col("n_hours") / F.col("n_days")).alias("f_hours_per_day"),
+        F.log1p("n_cells").alias("f_log_cells"),
+        F.coalesce(mean_gap, F.lit(0.0)).alias("f_mean_gap"),
+        F.coalesce(sd_gap / F.greatest(mean_gap, F.lit(1.0)), F.lit(0.0)).alias("f_gap_cv"),
+        (F.col("_night") / F.col("n_records")).alias("f_night_share"),
+        *[(F.col(f"_e_{e}") / F.col("n_records")).alias(f"f_share_{e}") for e in event_types],
+    )
+    return feats
+
+
+def iot_device_classifier(records: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Probability that each subscriber is a machine device.
+
+    Gradient-boosted trees (Spark ML) on :func:`device_features`, trained on the
+    labelled subscribers outside the held-out set (segment iot or not), and
+    applied to every subscriber of the records, roamers included.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    feats = device_features(records)
+    cols = [c for c in feats.columns if c.startswith("f_")]
+    labels = subscribers.select("subscriber_id", (F.col("segment") == "iot").cast("double").alias("label"))
+    train = feats.join(labels, "subscriber_id").where(~held_out())
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=3, seed=7),
+    ]).fit(train)
+    scored = model.transform(feats)
+    p = vector_to_array("probability")[1]
+    return scored.select("subscriber_id", p.alias("p_iot"), (p >= 0.5).alias("is_iot"))
+
+
+# Travel modes a commuter can be assigned.
+MODES = ["walk", "bike", "bus", "metro", "car", "taxi"]
+
+
+def commute_features(trips: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Per commuter: mean distance, duration and speed of their morning commutes."""
+    from cellflow.functions.timefn import micros_between
+    from cellflow.operators.population import commutes
+
+    c = commutes(trips, anchors).withColumn("_s", micros_between("depart_ts", "arrive_ts") / F.lit(1e6))
+    return c.groupBy("subscriber_id").agg(
+        F.avg("distance_m").alias("f_distance_m"),
+        F.avg("_s").alias("f_duration_s"),
+        (F.sum("distance_m") / F.greatest(F.sum("_s"), F.lit(1.0))).alias("f_speed_mps"),
+        F.count(F.lit(1)).alias("f_n_commutes"),
+    )
+
+
+def commute_mode_classifier(trips: DataFrame, anchors: DataFrame, survey: DataFrame) -> DataFrame:
+    """Predicted commute mode for every subscriber with a commute.
+
+    Labels are the latest survey answers of working respondents outside the
+    held-out set. A shallow decision tree (Spark ML) over commute distance,
+    duration and speed is compared, on the training respondents, with always
+    answering the most frequent training mode; the better of the two is used.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+
+    feats = commute_features(trips, anchors)
+    answers = latest_answers(survey).where(F.col("work_zone_id").isNotNull() & F.col("main_mode").isNotNull())
+    train = feats.join(answers.select("subscriber_id", F.col("main_mode").alias("mode")), "subscriber_id").where(
+        ~held_out()
+    )
+    majority = train.groupBy("mode").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "mode").first()
+    fallback = majority["mode"] if majority else "car"
+    n_train = train.count()
+    if n_train >= 10 and train.select("mode").distinct().count() >= 2:
+        cols = [c for c in feats.columns if c.startswith("f_")]
+        indexer = StringIndexer(inputCol="mode", outputCol="label").fit(train)
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
+            DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=3, minInstancesPerNode=3,
+                                   seed=7),
+            IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=indexer.labels),
+        ]).fit(indexer.transform(train))
+        fitted = model.transform(indexer.transform(train))
+        acc_model = fitted.where(F.col("predicted_mode") == F.col("mode")).count() / n_train
+        acc_major = train.where(F.col("mode") == fallback).count() / n_train
+        if acc_model > acc_major:
+            return model.transform(feats).select("subscriber_id", "predicted_mode")
+    return feats.select("subscriber_id", F.lit(fallback).alias("predicted_mode"))

@@ -433,3 +433,36 @@ def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records arriving too late for the live jobs, per hour of arrival."""
     run = _StreamRun(spark, folder)
     return run.streams.late_records(spark, run.signals_path, *run.sink("late"))
+
+
+def zone_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones ranked by PageRank in the trip flow network."""
+    from cellflow.operators import flows
+    return flows.zone_flow_pagerank(population.od_matrix(Inputs(spark, folder).trips))
+
+
+def od_expansion_ipf(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip matrix scaled to census population margins."""
+    from cellflow.operators import flows
+    i = Inputs(spark, folder)
+    return flows.od_expansion_ipf(population.od_matrix(i.trips), i.zones)
+
+
+def next_zone_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-subscriber next-zone model scored on the last week."""
+    from cellflow.operators import models
+    return models.next_zone_predictor(Inputs(spark, folder).stays)
+
+
+def iot_device_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Machine devices told from phones by their signaling behaviour."""
+    from cellflow.operators import models
+    i = Inputs(spark, folder)
+    return models.iot_device_classifier(i.deduplicated_bucketed, i.table("subscribers"))
+
+
+def commute_mode_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Commute mode predicted for every commuter, trained on survey answers."""
+    from cellflow.operators import models
+    i = Inputs(spark, folder)
+    return models.commute_mode_classifier(i.trips, i.anchors, i.table("travel_survey"))
