@@ -675,3 +675,17 @@ SELECT {_hour("received_ts")} AS hour_ts, CAST(count(*) AS BIGINT) AS n_late,
        CAST(count(DISTINCT subscriber_id) AS BIGINT) AS n_subscribers
 FROM signals WHERE ts IS NOT NULL AND epoch_us(received_ts) - epoch_us(ts) > 600000000
 GROUP BY ALL"""
+
+NEXT_ZONE_PREDICTOR_SQL = _STAYS + """,
+zs AS (SELECT * FROM stays WHERE zone_id IS NOT NULL),
+tr AS (SELECT subscriber_id, lag(zone_id) OVER w AS a, zone_id AS b,
+              start_ts < TIMESTAMP '2024-03-25 00:00:00' AS train
+       FROM zs WINDOW w AS (PARTITION BY subscriber_id ORDER BY visit_seq)),
+m AS (SELECT subscriber_id, a, b AS pred FROM
+        (SELECT subscriber_id, a, b, count(*) AS c FROM tr WHERE train AND a IS NOT NULL GROUP BY ALL)
+      QUALIFY row_number() OVER (PARTITION BY subscriber_id, a ORDER BY c DESC, b) = 1)
+SELECT t.subscriber_id, CAST(count(*) AS BIGINT) AS n_test, CAST(count(m.pred) AS BIGINT) AS n_predicted,
+       CAST(count(*) FILTER (WHERE m.pred = t.b) AS BIGINT) AS n_correct
+FROM tr t LEFT JOIN m ON t.subscriber_id = m.subscriber_id AND t.a = m.a
+WHERE NOT t.train AND t.a IS NOT NULL
+GROUP BY t.subscriber_id"""
