@@ -112,7 +112,8 @@ def remove_drift(located: DataFrame, max_kmh: float = 200.0) -> DataFrame:
     direct = too_fast(haversine_m("prev_lon", "prev_lat", "next_lon", "next_lat"),
                       micros_between("prev_ts", "next_ts"), max_kmh)
     spike = F.col("prev_ts").isNotNull() & F.col("next_ts").isNotNull() & into & out_of & ~direct
-    return materialize(n.where(~spike).select(*located.columns))
+    kept = n.where(~spike).select(*[c for c in located.columns if c not in (seq.FIRST, seq.LAST)])
+    return materialize(seq.mark_edges(kept))
 
 
 def suppress_ping_pong(located: DataFrame, max_span_s: int = 600) -> DataFrame:
@@ -134,15 +135,15 @@ def suppress_ping_pong(located: DataFrame, max_span_s: int = 600) -> DataFrame:
         "_settled", ~F.col("is_bounce")
     )
     carried = seq.with_carry(flagged, "_settled", ["cell_id", "lon", "lat", "zone_id"], "_at")
-    return materialize(carried.select(
-        *[c for c in located.columns if c not in ("cell_id", "lon", "lat", "zone_id")],
+    return materialize(seq.mark_edges(carried.select(
+        *[c for c in located.columns if c not in ("cell_id", "lon", "lat", "zone_id", seq.FIRST, seq.LAST)],
         F.col("_at.cell_id").alias("cell_id"),
         F.col("_at.lon").alias("lon"),
         F.col("_at.lat").alias("lat"),
         F.col("_at.zone_id").alias("zone_id"),
         F.col("cell_id").alias("orig_cell_id"),
         "is_bounce",
-    ))
+    )))
 
 
 def prepare(signals: DataFrame, cell_dim: DataFrame, split_rows: int = seq.DEFAULT_SPLIT_ROWS) -> DataFrame:

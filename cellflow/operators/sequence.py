@@ -124,6 +124,46 @@ def _with_ghosts(df: DataFrame, ghosts: list[DataFrame]) -> DataFrame:
     return out
 
 
+FIRST = "_first_in_bucket"
+LAST = "_last_in_bucket"
+
+
+def mark_edges(df: DataFrame, *, key: str = KEY, order: Sequence[str] = ORDER) -> DataFrame:
+    """Flag each bucket's first and last record.
+
+    Applied right after an ordered step (same partitioning and order, so no
+    extra shuffle or sort), the flags let the next ordered step read the bucket
+    edges with a filter instead of an aggregation.
+    """
+    w = Window.partitionBy(key, BUCKET).orderBy(*order)
+    return df.withColumns({
+        FIRST: F.lag(F.lit(1)).over(w).isNull(),
+        LAST: F.lead(F.lit(1)).over(w).isNull(),
+    })
+
+
+def _edges(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], prev: bool, nxt: bool) -> DataFrame:
+    """One row per (key, bucket) with the bucket's last (``_last``) and first
+    (``_first``) record as structs."""
+    rec = _record_struct(order, cols)
+    if FIRST in df.columns and LAST in df.columns:
+        sel = [key, BUCKET]
+        sel.append(F.when(F.col(LAST), rec).alias("_last") if prev else F.lit(None).alias("_last"))
+        sel.append(F.when(F.col(FIRST), rec).alias("_first") if nxt else F.lit(None).alias("_first"))
+        cond = (F.col(LAST) if prev else F.lit(False)) | (F.col(FIRST) if nxt else F.lit(False))
+        edge_rows = df.where(cond).select(*sel)
+        return edge_rows.groupBy(key, BUCKET).agg(
+            *([F.first("_last", ignorenulls=True).alias("_last")] if prev else []),
+            *([F.first("_first", ignorenulls=True).alias("_first")] if nxt else []),
+        )
+    aggs = []
+    if prev:
+        aggs.append(F.max(rec).alias("_last"))
+    if nxt:
+        aggs.append(F.min(rec).alias("_first"))
+    return df.groupBy(key, BUCKET).agg(*aggs)
+
+
 def with_neighbours(df: DataFrame, cols: Sequence[str], *, prev: bool = True, nxt: bool = True,
                     key: str = KEY, order: Sequence[str] = ORDER,
                     prev_prefix: str = "prev_", next_prefix: str = "next_") -> DataFrame:
@@ -135,14 +175,8 @@ def with_neighbours(df: DataFrame, cols: Sequence[str], *, prev: bool = True, nx
     Requires ``_bucket`` (see :func:`assign_buckets`).
     """
     cols = list(dict.fromkeys([*order, *cols]))
-    rec = _record_struct(order, cols)
-    aggs = []
-    if prev:
-        aggs.append(F.max(rec).alias("_last"))
-    if nxt:
-        aggs.append(F.min(rec).alias("_first"))
     wb = Window.partitionBy(key).orderBy(BUCKET)
-    summary = df.groupBy(key, BUCKET).agg(*aggs)
+    summary = _edges(df, key, order, cols, prev, nxt)
     sel = [key, BUCKET]
     if prev:
         sel.append(F.lag("_last").over(wb).alias("_pl"))
