@@ -12,7 +12,7 @@ import warnings
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellflow.operators.joins import broadcast_if_small
+from cellflow.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from cellflow.session import materialize
 
 
@@ -39,10 +39,14 @@ def zone_flow_pagerank(od: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                                    "zone_id", "left").select("zone_id", F.col("_has_out").isNull().alias("_dangling")))
     ranks = nodes.select("zone_id", F.lit(1.0 / n).alias("pagerank"))
     everything = Window.partitionBy()
+    # The node count is known, so the per-round rank table is broadcast only
+    # when that count is small.
+    small = n <= MAX_BROADCAST_ROWS
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         prev = ranks
-        contrib = edges.join(broadcast_if_small(prev.withColumnRenamed("zone_id", "src")), "src").groupBy(
+        side = prev.withColumnRenamed("zone_id", "src")
+        contrib = edges.join(F.broadcast(side) if small else side, "src").groupBy(
             F.col("dst").alias("zone_id")
         ).agg(F.sum(F.col("p") * F.col("pagerank")).alias("_in"))
         # The dangling mass is a sum over all nodes; the node set is bounded by
@@ -54,7 +58,8 @@ def zone_flow_pagerank(od: DataFrame, damping: float = 0.85, tol: float = 1e-11,
             "zone_id", "pagerank",
             (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / n)).alias("_new"),
         ))
-        delta = ranks.agg(F.max(F.abs(F.col("_new") - F.col("pagerank")))).first()[0]
+        checked = round_no % 5 == 0
+        delta = ranks.agg(F.max(F.abs(F.col("_new") - F.col("pagerank")))).first()[0] if checked else None
         ranks = ranks.select("zone_id", F.col("_new").alias("pagerank"))
         if delta is not None and delta < tol:
             break
@@ -62,7 +67,7 @@ def zone_flow_pagerank(od: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     return ranks.withColumn("rank_pos", F.row_number().over(order))
 
 
-def od_expansion_ipf(od: DataFrame, zones: DataFrame, tol: float = 1e-9, max_rounds: int = 200,
+def od_expansion_ipf(od: DataFrame, zones: DataFrame, tol: float = 1e-9, max_rounds: int = 100,
                      check_every: int = 20) -> DataFrame:
     """Scale the trip matrix so row and column totals match census population shares.
 
