@@ -26,7 +26,7 @@ def fast(a, b):
     return hav(POS[a[1]], POS[b[1]]) > 200.0 * (b[0] - a[0]).total_seconds() * 1e6 / 3.6e6
 
 
-def reference(points):
+def replay(points):
     """(ts, cell) records of one subscriber -> (cells after cleaning, visit sizes)."""
     first_id = {}
     for i, (c, s) in enumerate(points):
@@ -67,7 +67,7 @@ def test_chain_matches_replay(spark, cell_dim, points):
     signals = make(spark, rows)
     clean = cleaning.clean_signals(signals, cell_dim, keep_bucket=True, split_rows=2)
     got = [r["cell_id"] for r in clean.orderBy("ts", "record_id").collect()]
-    cells, sizes = reference(points)
+    cells, sizes = replay(points)
     assert got == cells
     visits = trajectory.cell_visits(clean)
     assert [r["n_records"] for r in visits.orderBy("visit_seq").collect()] == sizes
