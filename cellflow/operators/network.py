@@ -57,20 +57,20 @@ def cell_handover_pairs(located: DataFrame, cell_dim: DataFrame, max_s: int = 60
     )
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of its component.
 
     Min-label propagation with pointer jumping: each round every node takes the
     smallest label among itself and its neighbours, then the label of its
-    label. Each round is a pair of joins and aggregations; rounds stop when no
-    label changes (the number of rounds grows with the log of the diameter).
+    label. Each round is a pair of joins and aggregations. Labels only ever
+    fall, so the rounds end by themselves once no label changes; the result is
+    always complete.
     Each round's labels are checkpointed so lineage stays short.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = materialize(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node"))
-    for _ in range(max_rounds):
+    while True:
         via = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("_m"))
         step = labels.join(via.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("_m", "label")).alias("label")
@@ -82,8 +82,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def cell_graph_components(pairs: DataFrame, min_pairs: int = 5) -> DataFrame:
