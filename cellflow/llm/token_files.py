@@ -63,7 +63,7 @@ class WordEncoder:
     """
 
     # White space that str.split() takes for a separator, beyond the six ASCII characters.
-    _odd_space = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
+    _odd_space = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
