@@ -114,6 +114,14 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, id_col: str = "d
     return _choose(rows, narrow, plan_table), dict(sizes), targets
 
 
+def repeat_to_targets(docs: DataFrame, source_col: str = "source", text_col: str = "text",
+                      id_col: str = "doc_id") -> DataFrame:
+    """The mixed corpus: every document as often as the mix takes it, with its columns."""
+    mixed, _, _ = mix_sources(docs.select(F.struct("*").alias("_row"), id_col, source_col, text_col),
+                              F.array(source_col), words(F.col(text_col)), id_col)
+    return mixed.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("passes")))).select("_row.*")
+
+
 def _choose(rows: DataFrame, narrow: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``passes``: the whole passes of the pattern, and one more for documents drawn first.
 

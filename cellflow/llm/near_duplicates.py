@@ -254,6 +254,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The document with the smallest id of every class, once, with all its columns.
+
+    Rows without an id have no class and all stay.
+    """
+    classes = near_duplicates(docs, id_col, text_col)
+    firsts = classes.where(F.col(id_col) == F.col("class_id")).select(id_col)
+    copy = F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
+    kept = docs.join(firsts, id_col, "left_semi").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+
+
 def _linked(members: DataFrame, texts: DataFrame, shared, threshold: float) -> DataFrame:
     """All links needed to join the members of every band that belong together."""
     by_score = Window.partitionBy("band").orderBy(F.desc("score"), "_id")

@@ -150,6 +150,14 @@ def fit_quality(measures: DataFrame, trusted: Column, prior: float) -> QualityMo
     return QualityModel(minimise_risk(good / good[0, 0], all_texts / all_texts[0, 0], prior))
 
 
+def _learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
+           label_col: str) -> tuple[DataFrame, QualityModel]:
+    values = materialize(measured(docs, id_col, text_col))
+    known = labels.groupBy(id_col).agg(F.max(label_col).alias("_label"))
+    prior = known.agg(F.avg(F.col("_label").cast("double"))).first()[0]
+    return values, fit_quality(values.join(known, id_col, "left"), F.col("_label") == 1, 0.5 if prior is None else prior)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality") -> DataFrame:
     """``id, score`` for every document, learnt from the rows of ``labels``.
@@ -160,10 +168,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     without an id are scored but never matched to a label. The order of rows,
     repeated rows and other columns do not matter.
     """
-    values = materialize(measured(docs, id_col, text_col))
-    known = labels.groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    prior = known.agg(F.avg(F.col("_label").cast("double"))).first()[0]
-    model = fit_quality(values.join(known, id_col, "left"), F.col("_label") == 1, 0.5 if prior is None else prior)
+    values, model = _learn(docs, labels, id_col, text_col, label_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,3 +176,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(model.score(x))], [id_col, "score"])
 
     return values.mapInArrow(score, f"{id_col} {dict(docs.dtypes)[id_col]}, score double")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              label_col: str = "quality", least: float = 0.5) -> DataFrame:
+    """The documents that score at least ``least``, with all their columns; learnt as in ``score_quality``."""
+    _, model = _learn(docs, labels, id_col, text_col, label_col)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j in slices(batch[text_col]):
+                part = batch.slice(i, j - i)
+                yield part.filter(pa.array(model.score(measure(part[text_col])) >= least))
+
+    return docs.mapInArrow(choose, docs.schema)
