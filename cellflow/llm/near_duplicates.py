@@ -14,9 +14,10 @@ How it stays distributed:
   only change for shingles in over one percent of all documents.
 * Copies of one text are compared once, through their smallest id.
 * A band shared by many documents is never turned into all its pairs. Its
-  members are tested against a few leading members, then only members that are
-  not yet in one class are tested against more of them, until every member has
-  had its turn or the band is one class.
+  members are tested against one leader, the member most like all the others.
+  Members of bands that still hold several classes then meet in finer buckets,
+  of documents that agree in two bands and later in three, each with a leader
+  of its own. So the tests grow with the number of documents, not of pairs.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ from ..session import materialize
 from .hashing import BLOCK_BYTES, mix, powers, slices, text_shingles
 
 THRESHOLD = 0.8
-BANDS = 12
-ROWS = 4
+BANDS = 14
+ROWS = 3
+# Bands that two documents must share to meet in the finest buckets.
+DEPTH = 3
 SKETCH_WIDTH = 1 << 18
 # Weights fall for shingles found in more than this share of the documents.
 COMMON = 0.01
@@ -197,7 +200,7 @@ def _links(pairs: DataFrame, texts: DataFrame, shared, threshold: float) -> Data
             for i, a in enumerate(left):
                 if a != last:
                     last, bag = a, weights.bag(text_shingles(batch["text_a"].slice(i, 1))[0])
-                keep[i] = similarity(bag, weights.bag(text_shingles(batch["text_b"].slice(i, 1))[0])) >= threshold
+                keep[i] = similarity(bag, weights.bag(text_shingles(batch["text_b"].slice(i, 1))[0])) >= threshold - 1e-9
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     both = (pairs.join(texts.select(F.col("_id").alias("b"), F.col("_text").alias("text_b")), "b")
@@ -241,11 +244,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = materialize(members.join(members.groupBy("_id").agg(F.sum("n").alias("score")), "_id"))
     texts = materialize(source.select("_id", "_text").join(members.select("_id").distinct(), "_id", "left_semi"))
 
-    links = _linked(members, texts, shared, threshold)
-    groups = connected_components(links, "a", "b").select(F.col("node").alias("_first"), F.col("label").alias("_class"))
+    label, links = _classes(members, texts, shared, threshold)
     degree = (links.select(F.explode(F.array("a", "b")).alias("_first")).groupBy("_first")
               .agg(F.count(F.lit(1)).alias("n_links")))
-    classes = copies.join(groups, "_first", "left").join(degree, "_first", "left")
+    classes = (copies.join(label.withColumnsRenamed({"_id": "_first", "class": "_class"}), "_first", "left")
+               .join(degree, "_first", "left"))
     return (
         signed.select("_id", "_copy").join(classes, "_copy")
         .groupBy(F.col("_id").alias(id_col))
@@ -266,34 +269,39 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return kept.unionByName(docs.where(F.col(id_col).isNull()))
 
 
-def _linked(members: DataFrame, texts: DataFrame, shared, threshold: float) -> DataFrame:
-    """All links needed to join the members of every band that belong together."""
-    by_score = Window.partitionBy("band").orderBy(F.desc("score"), "_id")
+def _classes(members: DataFrame, texts: DataFrame, shared, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The class (smallest id) of every member of a shared band, and the links found."""
     label = members.select("_id").distinct().withColumn("class", F.col("_id"))
-    links, tested, done, turn = None, None, 0, 1
-    active = members
-    while True:
-        current = active.join(label, "_id")
-        leaders = (current.select("band", "_id", "score", "class").withColumn("rank", F.row_number().over(by_score))
-                   .where(F.col("rank") <= turn).where(F.col("rank") > done)
-                   .select("band", F.col("_id").alias("leader"), F.col("class").alias("leader_class")))
+    open_bands = members.select("_id", "score", "band")
+    buckets = open_bands.withColumn("last", F.col("band"))
+    links = None
+    for depth in range(1, DEPTH + 1):
+        current = buckets.join(label, "_id")
+        # The member with the highest score leads, the smaller id at a tie.
+        leaders = (current.groupBy("band").agg(F.max(F.struct("score", (-F.col("_id")).alias("id"), "class")).alias("top"))
+                   .select("band", (-F.col("top.id")).alias("leader"), F.col("top.class").alias("leader_class")))
         pairs = (current.join(leaders, "band").where(F.col("class") != F.col("leader_class"))
                  .select(F.least("_id", "leader").alias("b"), F.greatest("_id", "leader").alias("a")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        tested = pairs if tested is None else tested.unionByName(pairs)
         found = materialize(_links(pairs, texts, shared, threshold))
-        links = found if links is None else links.unionByName(found)
-        joined = connected_components(links, "a", "b")
-        label = materialize(
-            members.select("_id").distinct().join(joined.withColumnRenamed("node", "_id"), "_id", "left")
-            .select("_id", F.coalesce("label", "_id").alias("class")))
-        # Bands that still hold several classes and members who have not led yet.
-        open_bands = (active.join(label, "_id").groupBy("band")
-                      .agg(F.min("class").alias("x"), F.max("class").alias("y"), F.max("n").alias("n"))
-                      .where((F.col("x") != F.col("y")) & (F.col("n") > turn + 1)).select("band"))
-        active = materialize(active.join(open_bands, "band", "left_semi"))
-        if active.isEmpty():
-            return links
-        done, turn = turn, turn * 8
+        links = found if links is None else links.unionByName(found).distinct()
+        label = _merge(label, found)
+        if depth == DEPTH:
+            break
+        mixed = (buckets.join(label, "_id").groupBy("band")
+                 .agg(F.min("class").alias("x"), F.max("class").alias("y"), F.count(F.lit(1)).alias("n"))
+                 .where("x != y and n > 2").select("band"))
+        split = buckets.join(mixed, "band", "left_semi")
+        finer = (split.join(open_bands.select("_id", F.col("band").alias("next")), "_id").where("last < next")
+                 .select("_id", "score", F.xxhash64("band", "next").alias("band"), F.col("next").alias("last")))
+        buckets = materialize(finer)
+        if buckets.isEmpty():
+            break
+    return label, links
+
+
+def _merge(label: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the classes that the links connect."""
+    ends = (links.join(label.withColumnsRenamed({"_id": "a", "class": "x"}), "a")
+            .join(label.withColumnsRenamed({"_id": "b", "class": "y"}), "b").where("x != y").select("x", "y").distinct())
+    joined = connected_components(ends, "x", "y").select(F.col("node").alias("class"), "label")
+    return materialize(label.join(joined, "class", "left").select("_id", F.coalesce("label", "class").alias("class")))
