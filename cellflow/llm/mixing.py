@@ -84,16 +84,16 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, id_col: str = "d
 
     ``sources`` is an array of the sources that a document belongs to (its
     order does not matter; null names are a source of their own, a null or
-    empty array is the null source). Returns the rows of ``docs`` with
-    ``size`` and ``passes`` (0 to ``max_passes``), and the sizes and targets of
-    the sources. Whole documents are taken, so a source can miss its target by
+    empty array is the null source). Returns every row of ``docs`` as ``row``
+    with its ``size`` and ``passes`` (0 to ``max_passes``), and the sizes and
+    targets of the sources. Whole documents are taken, so a source can miss its target by
     a part of a small document. Reruns choose the same documents. Rows that
     repeat an id are chosen together or not at all.
     """
     spark = docs.sparkSession
     named = F.array_sort(F.array_distinct(F.coalesce(sources, F.array())))
     pattern = F.when(F.size(named) == 0, F.array(F.lit(None).cast("string"))).otherwise(named)
-    rows = docs.select("*", pattern.alias("_in"), size.alias("size"), F.xxhash64(F.lit(seed), id_col).alias("_draw"))
+    rows = docs.select(F.struct("*").alias("row"), pattern.alias("_in"), size.alias("size"), F.xxhash64(F.lit(seed), id_col).alias("_draw"))
     # Everything but the last step reads these narrow rows instead of the texts.
     narrow = materialize(rows.select("_in", "size", "_draw"))
     groups = narrow.groupBy("_in").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n")).collect()
@@ -117,9 +117,8 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, id_col: str = "d
 def repeat_to_targets(docs: DataFrame, source_col: str = "source", text_col: str = "text",
                       id_col: str = "doc_id") -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with its columns."""
-    mixed, _, _ = mix_sources(docs.select(F.struct("*").alias("_row"), id_col, source_col, text_col),
-                              F.array(source_col), words(F.col(text_col)), id_col)
-    return mixed.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("passes")))).select("_row.*")
+    mixed, _, _ = mix_sources(docs, F.array(source_col), words(F.col(text_col)), id_col)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("passes")))).select("row.*")
 
 
 def _choose(rows: DataFrame, narrow: DataFrame, plan: DataFrame) -> DataFrame:

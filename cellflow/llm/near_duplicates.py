@@ -263,10 +263,11 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows without an id have no class and all stay.
     """
     classes = near_duplicates(docs, id_col, text_col)
-    firsts = classes.where(F.col(id_col) == F.col("class_id")).select(id_col)
-    copy = F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
-    kept = docs.join(firsts, id_col, "left_semi").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    firsts = classes.where(F.col(id_col) == F.col("class_id")).select(F.col(id_col).alias("_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    copy = F.row_number().over(Window.partitionBy("_id").orderBy("_text"))
+    kept = rows.join(firsts, "_id", "left_semi").withColumn("_copy", copy).where("_copy = 1")
+    return kept.select("row.*").unionByName(docs.where(F.col(id_col).isNull()))
 
 
 def _classes(members: DataFrame, texts: DataFrame, shared, threshold: float) -> tuple[DataFrame, DataFrame]:

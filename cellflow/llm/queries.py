@@ -94,8 +94,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     mixed, sizes, targets = mix_sources(docs, F.array("source"), words(F.col("text")))
     rows = [(source, size, targets[source]) for source, size in sizes.items()]
     table = spark.createDataFrame(rows, "_source string, source_size long, target double")
-    return (mixed.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size")).alias("taken")))
+    return (mixed.join(F.broadcast(table), F.col("row.source").eqNullSafe(F.col("_source")))
+            .select("row.doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size")).alias("taken")))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
