@@ -127,7 +127,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     source = docs.select(F.col(id_col), F.coalesce(F.col(id_col).cast("long"), F.lit(_LOWEST)).alias("_id"),
                          F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     lines = materialize(document_lines(source))
-    cuts = sorted(set(lines.approxQuantile("_id", [i / batches for i in range(1, batches)], 0.01)))
+    shares = [i / batches for i in range(1, batches)]
+    cuts = sorted(set(lines.approxQuantile("_id", shares, 0.01))) if shares else []
     store, dropped = LineStore(docs.sparkSession), None
     for low, high in zip([None, *cuts], [*cuts, None]):
         batch = lines if low is None else lines.where(F.col("_id") > int(low))
