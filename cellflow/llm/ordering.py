@@ -9,7 +9,7 @@ _LOWEST = -(1 << 63)
 
 
 def in_order(docs: DataFrame, id_col: str, columns: list[str], with_next: bool = False) -> DataFrame:
-    """``columns`` of all rows, one range of ids per partition, each sorted by id.
+    """``columns`` of all rows in ranges of ids, with one or more adjoining ranges per partition, sorted by id.
 
     Adds ``_range``, the number of the range; ranges ascend with the ids. There
     are as many as ``spark.sql.shuffle.partitions`` says. Rows without an id
@@ -36,5 +36,5 @@ def in_order(docs: DataFrame, id_col: str, columns: list[str], with_next: bool =
                     F.struct(F.col("_range").alias("r"), F.lit(False).alias("tail")),
                     F.when(F.col("_before").isNotNull(), F.struct(F.col("_before").alias("r"), F.lit(True).alias("tail")))))))
                 .select(*columns, "_key", F.col("_at.r").alias("_range"), F.col("_at.tail").alias("_tail")))
-    order = (["_tail"] if with_next else []) + ["_key"] + [c for c in columns if c != id_col]
+    order = (["_range", "_tail"] if with_next else []) + ["_key"] + [c for c in columns if c != id_col]
     return rows.repartitionById(len(cuts) + 1, F.col("_range")).sortWithinPartitions(*order)

@@ -111,7 +111,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shared.value)
-        shard, chunk, first = 0, 0, 0
+        # A task's chunks are one shard, named by its first range; later shards hold higher ids.
+        shard, chunk, first = None, 0, 0
         keys: list[int | None] = []
         parts: list[bytes] = []
 
@@ -129,7 +130,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         for batch in batches:
             for i in range(0, len(batch), 256):
                 some = batch.slice(i, 256)
-                shard = some["_range"][0].as_py()
+                shard = some["_range"][0].as_py() if shard is None else shard
                 coded = encoder.encode([t or "" for t in some[text_col].to_pylist()])
                 for key, ids in zip(some[id_col].to_pylist(), coded):
                     keys.append(key)
