@@ -7,6 +7,7 @@ lineage stays short, and convergence is checked with one small aggregate.
 
 from __future__ import annotations
 
+import itertools
 import warnings
 
 from pyspark.sql import DataFrame, Window
@@ -17,13 +18,14 @@ from cellflow.session import materialize
 
 
 
-def zone_flow_pagerank(od: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 500) -> DataFrame:
+def zone_flow_pagerank(od: DataFrame, damping: float = 0.85, tol: float = 1e-11) -> DataFrame:
     """PageRank of zones in the trip flow network.
 
     Nodes are the zones of any matrix row; edges run origin -> destination with
     weight n_trips (pairs within one zone are not edges). Nodes without
     outgoing edges spread their rank evenly over all nodes. Iterates until the
-    largest change is below ``tol``. ``rank_pos`` 1 is the largest rank.
+    largest change is below ``tol``; each round shrinks the change by at least
+    the damping factor, so that always happens. ``rank_pos`` 1 is the largest rank.
     """
     nodes = materialize(
         od.select(F.col("origin_zone").alias("zone_id")).union(od.select(F.col("dest_zone").alias("zone_id")))
@@ -43,7 +45,7 @@ def zone_flow_pagerank(od: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     # when that count is small.
     small = n <= MAX_BROADCAST_ROWS
     base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         prev = ranks
         side = prev.withColumnRenamed("zone_id", "src")
         contrib = edges.join(F.broadcast(side) if small else side, "src").groupBy(
@@ -67,15 +69,18 @@ def zone_flow_pagerank(od: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     return ranks.withColumn("rank_pos", F.row_number().over(order))
 
 
-def od_expansion_ipf(od: DataFrame, zones: DataFrame, tol: float = 1e-9, max_rounds: int = 100,
-                     check_every: int = 20) -> DataFrame:
+def od_expansion_ipf(od: DataFrame, zones: DataFrame, tol: float = 1e-9, check_every: int = 20,
+                     least_gain: float = 0.2) -> DataFrame:
     """Scale the trip matrix so row and column totals match census population shares.
 
     The seed is the matrix restricted to zones with a known population. Row
     targets are T * population / P over origin zones of the seed, column
     targets likewise over destination zones, each rescaled to sum to T.
     Iterative proportional fitting alternates row and column factors until
-    every margin is within ``tol`` (relative) of its target.
+    every margin is within ``tol`` (relative) of its target. Some sparse
+    matrices cannot meet their targets at all. Fitting ends there once
+    ``check_every`` rounds lower the error by less than ``least_gain`` of it,
+    with a warning that gives the error that remains.
     """
     pop = broadcast_if_small(zones.where(F.col("population").isNotNull()).select("zone_id", "population"))
     seed = (
@@ -98,7 +103,8 @@ def od_expansion_ipf(od: DataFrame, zones: DataFrame, tol: float = 1e-9, max_rou
     rows, cols = targets("origin_zone"), targets("dest_zone")
     a = rows.select(F.col("zone_id").alias("origin_zone"), F.lit(1.0).alias("_a"))
     b = cols.select(F.col("zone_id").alias("dest_zone"), F.lit(1.0).alias("_b"))
-    for round_no in range(1, max_rounds + 1):
+    last_err = float("inf")
+    for round_no in itertools.count(1):
         cut = round_no % 10 == 0
         row_sums = seed.join(b, "dest_zone").groupBy("origin_zone").agg(F.sum(F.col("_x") * F.col("_b")).alias("_s"))
         a = rows.withColumnRenamed("zone_id", "origin_zone").join(row_sums, "origin_zone").select(
@@ -113,10 +119,13 @@ def od_expansion_ipf(od: DataFrame, zones: DataFrame, tol: float = 1e-9, max_rou
             r_err = fitted.groupBy("origin_zone").agg(F.sum("_y").alias("_s")).join(
                 rows.withColumnRenamed("zone_id", "origin_zone"), "origin_zone").agg(
                 F.max(F.when(F.col("_t") > 0, F.abs(F.col("_s") / F.col("_t") - 1)))).first()[0]
-            if r_err is not None and r_err < tol:
+            if r_err is None or r_err < tol:
                 break
-    else:
-        warnings.warn(f"IPF did not reach relative margin error {tol} in {max_rounds} rounds", RuntimeWarning)
+            if r_err > (1 - least_gain) * last_err:
+                warnings.warn(f"the matrix cannot meet its margins: relative error {r_err:.3g} after {round_no} rounds",
+                              RuntimeWarning)
+                break
+            last_err = r_err
     return seed.join(a, "origin_zone", "left").join(b, "dest_zone", "left").select(
         "origin_zone", "dest_zone", "n_trips",
         (F.col("_x") * F.coalesce("_a", F.lit(0.0)) * F.coalesce("_b", F.lit(0.0))).alias("trips_expanded"),

@@ -71,7 +71,11 @@ def applied_changes(cells: DataFrame, updates: DataFrame) -> DataFrame:
 
 def cell_inventory_merge(cells: DataFrame, updates: DataFrame) -> DataFrame:
     """The inventory after the whole change log: one row per existing cell, with
-    ``updated_ts`` = time of the last applied change (null if none)."""
+    ``updated_ts`` = time of the last applied change (null if none).
+
+    ``cells`` may be the result of an earlier merge: cells that this log does
+    not change keep their ``updated_ts``.
+    """
     steps = applied_changes(cells, updates)
     last = steps.groupBy("cell_id").agg(
         F.max(F.struct(
@@ -81,9 +85,14 @@ def cell_inventory_merge(cells: DataFrame, updates: DataFrame) -> DataFrame:
         )).alias("_s"),
         F.max(F.when(F.col("applied") & (F.col("action") != "initial"), F.col("change_ts"))).alias("updated_ts"),
     )
-    return last.where(F.col("_s.exists_after")).select(
+    merged = last.where(F.col("_s.exists_after")).select(
         "cell_id", *[F.col(f"_s.{c}").alias(c) for c in ["site_id", *ATTRIBUTES]], "updated_ts"
     )
+    if "updated_ts" not in cells.columns:
+        return merged
+    earlier = cells.select("cell_id", F.col("updated_ts").alias("_earlier"))
+    return merged.join(earlier, "cell_id", "left").withColumn(
+        "updated_ts", F.coalesce("updated_ts", "_earlier")).drop("_earlier")
 
 
 def cell_inventory_history(cells: DataFrame, updates: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def commute_mode_classifier(trips: DataFrame, anchors: DataFrame, survey: DataFr
     majority = train.groupBy("mode").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "mode").first()
     fallback = majority["mode"] if majority else "car"
     n_train = train.count()
-    if n_train >= 10 and train.select("mode").distinct().count() >= 2:
+    if train.select("mode").distinct().count() >= 2:
         cols = [c for c in feats.columns if c.startswith("f_")]
         indexer = StringIndexer(inputCol="mode", outputCol="label").fit(train)
         model = Pipeline(stages=[

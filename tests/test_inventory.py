@@ -70,7 +70,7 @@ def test_history_laws(tables):
 def test_log_in_two_slices_equals_one_pass(tables):
     cells, updates = tables
     cut = "2024-03-18 00:00:00"
-    once = inventory.cell_inventory_merge(cells, updates).drop("updated_ts")
-    first = inventory.cell_inventory_merge(cells, updates.where(F.col("change_ts") < cut)).drop("updated_ts")
-    second = inventory.cell_inventory_merge(first, updates.where(F.col("change_ts") >= cut)).drop("updated_ts")
+    once = inventory.cell_inventory_merge(cells, updates)
+    first = inventory.cell_inventory_merge(cells, updates.where(F.col("change_ts") < cut))
+    second = inventory.cell_inventory_merge(first, updates.where(F.col("change_ts") >= cut))
     assert once.exceptAll(second).count() == 0 and second.exceptAll(once).count() == 0
