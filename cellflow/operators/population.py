@@ -9,6 +9,7 @@ from cellflow.functions.geo import haversine_m
 from cellflow.functions.timefn import US_PER_S, floor_ts, is_weekday, micros_between
 from cellflow.operators import sequence as seq
 from cellflow.operators.joins import broadcast_if_small
+from cellflow.session import materialize
 
 
 def od_matrix(trips: DataFrame, bucket_s: int | None = None) -> DataFrame:
@@ -316,41 +317,29 @@ def segment_activity_daily(records: DataFrame, subscribers: DataFrame) -> DataFr
 
 
 def zone_activity_anomalies(zone_pop: DataFrame, z_threshold: float = 3.0) -> DataFrame:
-    """Zone-hours whose present subscribers deviate from the usual level of that
-    hour of the week by at least ``z_threshold`` population standard deviations.
-
-    The period runs from the first to the last slot of ``zone_pop``; slots
-    without a row count as 0. Baselines come from sums per (zone, hour of week)
-    plus the number of slots of each hour of week in the period, so absent
-    slots are only listed for the (zone, hour of week) groups where a zero is
-    itself anomalous.
+    """Zone-hours whose present subscribers are far from the usual level of that hour of the week.
+
+    The usual level is the zone's mean over the slots with the same weekday and
+    hour, and a deviation counts in units of the root mean square of all the
+    zone's deviations. The period runs from the first to the last slot of
+    ``zone_pop``; slots without a row have nobody present, and can be anomalous
+    too. The full grid of zones and hours is bounded by the zone table.
     """
-    how = ((F.dayofweek("slot_ts") + 5) % 7) * 24 + F.hour("slot_ts")
-    bounds = zone_pop.agg(F.min("slot_ts").alias("_lo"), F.max("slot_ts").alias("_hi"))
-    slots = bounds.select(
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("slot_ts")
-    ).withColumn("_how", how)
-    per_how = slots.groupBy("_how").agg(F.count(F.lit(1)).alias("_slots"))
-    p = zone_pop.withColumn("_how", how)
-    stats = p.groupBy("zone_id", "_how").agg(
-        F.sum("n_present").alias("_s"), F.sum(F.col("n_present") * F.col("n_present")).alias("_ss")
-    ).join(F.broadcast(per_how), "_how")
-    mean = F.col("_s") / F.col("_slots")
-    var = F.greatest(F.lit(0.0), F.col("_ss") / F.col("_slots") - mean * mean)
-    stats = stats.select("zone_id", "_how", "_slots", mean.alias("baseline_mean"), F.sqrt(var).alias("_sd"))
-    stats = stats.where(F.col("_sd") > 0)
-    present = p.join(stats, ["zone_id", "_how"]).select(
-        "slot_ts", "zone_id", "n_present", "baseline_mean",
-        F.try_divide(F.col("n_present") - F.col("baseline_mean"), F.col("_sd")).alias("z"),
-    )
-    zero_groups = stats.where(F.col("baseline_mean") >= F.lit(z_threshold) * F.col("_sd"))
-    absent = (
-        zero_groups.join(F.broadcast(slots), "_how")
-        .join(p.select("slot_ts", "zone_id"), ["slot_ts", "zone_id"], "left_anti")
-        .select("slot_ts", "zone_id", F.lit(0).cast("bigint").alias("n_present"), "baseline_mean",
-                F.try_divide(-F.col("baseline_mean"), F.col("_sd")).alias("z"))
-    )
-    return present.unionByName(absent).where(F.abs("z") >= z_threshold)
+    counts = materialize(zone_pop.select("zone_id", "slot_ts", "n_present"))
+    everything = Window.partitionBy()
+    spans = counts.groupBy("zone_id").agg(F.min("slot_ts").alias("_lo"), F.max("slot_ts").alias("_hi")).select(
+        "zone_id", F.min("_lo").over(everything).alias("_lo"), F.max("_hi").over(everything).alias("_hi"))
+    grid = spans.select("zone_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("slot_ts"))
+    filled = grid.join(counts, ["zone_id", "slot_ts"], "left").fillna(0, ["n_present"])
+    usual = Window.partitionBy("zone_id", F.dayofweek("slot_ts"), F.hour("slot_ts"))
+    deviation = F.col("n_present") - F.col("baseline_mean")
+    spread = F.sqrt(F.avg(deviation * deviation).over(Window.partitionBy("zone_id")))
+    return (
+        filled.withColumn("baseline_mean", F.avg("n_present").over(usual))
+        .withColumn("z", F.try_divide(deviation, spread))
+        .where(F.abs("z") >= z_threshold)
+        .select("slot_ts", "zone_id", "n_present", "baseline_mean", "z")
+    )
 
 
 def approx_distinct_subscribers_zone_day(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
