@@ -115,7 +115,8 @@ def cell_inventory_history(cells: DataFrame, updates: DataFrame) -> DataFrame:
 
 def zone_versions(history: DataFrame, zones: DataFrame) -> DataFrame:
     """Cell versions with the zone of their position (by :func:`assign_zones`)."""
-    keyed = history.withColumn("_vid", F.monotonically_increasing_id())
+    # A version is known by its cell and start; the open start leaves the cell alone.
+    keyed = history.withColumn("_vid", F.concat_ws("@", "cell_id", "valid_from"))
     z = assign_zones(keyed.select(F.col("_vid").alias("cell_id"), "lon", "lat"), zones)
     return keyed.join(z.withColumnRenamed("cell_id", "_vid"), "_vid", "left").drop("_vid")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.session import materialize
 
 def latest_answers(survey: DataFrame) -> DataFrame:
     """Each respondent's latest survey answer (largest date, then survey id)."""
@@ -150,38 +151,66 @@ def commute_features(trips: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def commute_mode_classifier(trips: DataFrame, anchors: DataFrame, survey: DataFrame) -> DataFrame:
+def survey_modes(survey: DataFrame) -> DataFrame:
+    """Commute mode of working respondents by their latest survey answer."""
+    return latest_answers(survey).where(F.col("work_zone_id").isNotNull() & F.col("main_mode").isNotNull()).select(
+        "subscriber_id", F.col("main_mode").alias("mode"))
+
+
+def panel_modes(panel: DataFrame) -> DataFrame:
+    """Commute mode of panel members by their latest answer that names a known mode."""
+    mode = F.lower(F.regexp_replace("commute_mode", r"^\s+|\s+$", ""))
+    known = panel.select("subscriber_id", "answered_at", "answer_id", mode.alias("mode")).where(F.col("mode").isin(MODES))
+    return known.groupBy("subscriber_id").agg(
+        F.max(F.struct("answered_at", "answer_id", "mode")).alias("_a")).select("subscriber_id", "_a.mode")
+
+
+def commute_mode_classifier(trips: DataFrame, anchors: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
     """Predicted commute mode for every subscriber with a commute.
 
-    Labels are the latest survey answers of working respondents outside the
-    held-out set. A shallow decision tree (Spark ML) over commute distance,
-    duration and speed is compared, on the training respondents, with always
-    answering the most frequent training mode; the better of the two is used.
+    ``labels`` holds one ``mode`` per respondent; those in the held-out set are
+    not used. A shallow decision tree (Spark ML) over commute distance, duration
+    and speed answers if it beats the most frequent training mode on training
+    respondents that it has not seen, over ``folds`` folds. Otherwise that mode
+    is the answer for everyone.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 
-    feats = commute_features(trips, anchors)
-    answers = latest_answers(survey).where(F.col("work_zone_id").isNotNull() & F.col("main_mode").isNotNull())
-    train = feats.join(answers.select("subscriber_id", F.col("main_mode").alias("mode")), "subscriber_id").where(
-        ~held_out()
-    )
-    majority = train.groupBy("mode").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "mode").first()
-    fallback = majority["mode"] if majority else "car"
-    n_train = train.count()
-    if train.select("mode").distinct().count() >= 2:
-        cols = [c for c in feats.columns if c.startswith("f_")]
-        indexer = StringIndexer(inputCol="mode", outputCol="label").fit(train)
-        model = Pipeline(stages=[
+    feats = materialize(commute_features(trips, anchors))
+    cols = [c for c in feats.columns if c.startswith("f_")]
+    # Respondents are a small panel, so the training rows are few whatever the traffic.
+    fold = F.pmod(F.xxhash64("subscriber_id"), F.lit(folds))
+    train = materialize(feats.join(labels, "subscriber_id").where(~held_out()).withColumn("_fold", fold))
+
+    def most_frequent(rows: DataFrame) -> str | None:
+        top = rows.groupBy("mode").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "mode").first()
+        return top["mode"] if top else None
+
+    def tree(rows: DataFrame):
+        indexer = StringIndexer(inputCol="mode", outputCol="label").fit(rows)
+        return Pipeline(stages=[
             VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
-            DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=3, minInstancesPerNode=3,
-                                   seed=7),
+            DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=3, minInstancesPerNode=3, seed=7),
             IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=indexer.labels),
-        ]).fit(indexer.transform(train))
-        fitted = model.transform(indexer.transform(train))
-        acc_model = fitted.where(F.col("predicted_mode") == F.col("mode")).count() / n_train
-        acc_major = train.where(F.col("mode") == fallback).count() / n_train
-        if acc_model > acc_major:
-            return model.transform(feats).select("subscriber_id", "predicted_mode")
-    return feats.select("subscriber_id", F.lit(fallback).alias("predicted_mode"))
+        ]).fit(indexer.transform(rows))
+
+    gain = 0
+    for k in range(folds):
+        seen, unseen = train.where(F.col("_fold") != k), train.where(F.col("_fold") == k)
+        usual = most_frequent(seen)
+        if usual is None or unseen.isEmpty():
+            continue
+        right = (F.col("predicted_mode") == F.col("mode")).cast("int") - (F.col("mode") == usual).cast("int")
+        gain += tree(seen).transform(unseen).agg(F.sum(right)).first()[0]
+    if gain > 0:
+        return tree(train).transform(feats).select("subscriber_id", "predicted_mode")
+    return feats.select("subscriber_id", F.lit(most_frequent(train) or "car").alias("predicted_mode"))
+
+
+def mode_accuracy(predicted: DataFrame, labels: DataFrame) -> DataFrame:
+    """Accuracy of the predictions on held-out respondents: ``n`` and ``accuracy`` in one row."""
+    both = predicted.join(labels, "subscriber_id").where(held_out())
+    return both.agg(F.count(F.lit(1)).alias("n"),
+                    F.avg((F.col("predicted_mode") == F.col("mode")).cast("int")).alias("accuracy"))

@@ -94,3 +94,65 @@ def cell_graph_components(pairs: DataFrame, min_pairs: int = 5) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node").alias("cell_id"), F.col("label").alias("component_id"), "component_size"
     )
+
+
+def cell_outages(located: DataFrame, pairs: DataFrame, min_pairs: int = 5, min_expected: float = 20.0) -> DataFrame:
+    """Silences of cells whose neighbours in the handover graph stay active.
+
+    A silence is a longest run of clock hours without records at a cell, after
+    its first active hour and up to the last hour with records anywhere. The
+    records expected in it are those of the neighbours in the same hours, scaled
+    by the cell's usual share. Hours are numbered per cell by how many active
+    hours came before, so the neighbours' records of one silence are one group;
+    windows run over the hours of one cell only.
+    """
+    hourly = materialize(located.groupBy("cell_id", floor_ts("ts", 3600).alias("_h")).agg(F.count(F.lit(1)).alias("_n")))
+    last_hour = hourly.agg(F.max("_h")).first()[0]
+    edges = pairs.where(F.col("n_pairs") >= min_pairs).select("cell_a", "cell_b")
+    edges = materialize(edges.unionByName(edges.select(F.col("cell_b").alias("cell_a"), F.col("cell_a").alias("cell_b"))))
+    around = hourly.withColumnRenamed("cell_id", "cell_b").join(edges, "cell_b").select(
+        F.col("cell_a").alias("cell_id"), "_h", F.lit(0).cast("bigint").alias("_own"), F.col("_n").alias("_near"))
+    own = hourly.join(edges.select(F.col("cell_a").alias("cell_id")).distinct(), "cell_id", "left_semi").select(
+        "cell_id", "_h", F.col("_n").alias("_own"), F.lit(0).cast("bigint").alias("_near"))
+    hours = own.unionByName(around).groupBy("cell_id", "_h").agg(F.sum("_own").alias("_own"), F.sum("_near").alias("_near"))
+    active = F.col("_own") > 0
+    cell = Window.partitionBy("cell_id")
+    runs = hours.withColumns({
+        "_run": F.count(F.when(active, 1)).over(cell.orderBy("_h")),
+        "_ratio": F.sum("_own").over(cell) / F.sum("_near").over(cell),
+    }).where(F.col("_run") > 0).groupBy("cell_id", "_run").agg(
+        F.min("_h").alias("_active"), F.first("_ratio").alias("_ratio"),
+        F.sum(F.when(active, 0).otherwise(F.col("_near"))).alias("neighbour_records"),
+    )
+    end = F.timestamp_add("HOUR", F.lit(1), F.lit(last_hour).cast("timestamp_ntz"))
+    following = F.lead("_active").over(cell.orderBy("_run"))
+    return runs.select(
+        "cell_id", F.timestamp_add("HOUR", F.lit(1), F.col("_active")).alias("start_ts"),
+        F.coalesce(following, end).alias("end_ts"), "neighbour_records",
+        (F.col("neighbour_records") * F.col("_ratio")).alias("expected_records"), following.isNull().alias("ongoing"),
+    ).where((F.col("start_ts") < F.col("end_ts")) & (F.col("expected_records") >= min_expected))
+
+
+def unknown_cell_positions(records: DataFrame, cells: DataFrame, max_s: int = 900) -> DataFrame:
+    """Estimated positions of cells that the inventory lacks or has no position for.
+
+    The subscriber's records directly before and after a record at such a cell
+    each give a sighting if they are at a placed cell and at most ``max_s``
+    away. The estimate is the lower median of the sightings' longitudes and
+    latitudes, each taken separately; null without sightings. ``records`` must
+    carry ``_bucket``. The median keeps one count per distinct cell position.
+    """
+    placed = cells.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select("cell_id", "lon", "lat")
+    n = seq.with_neighbours(records.join(broadcast_if_small(placed), "cell_id", "left"), ["lon", "lat"])
+
+    def sighting(side: str) -> F.Column:
+        near = F.abs(micros_between("ts", f"{side}_ts")) <= F.lit(int(max_s) * US_PER_S)
+        return F.when(near & F.col(f"{side}_lon").isNotNull(),
+                      F.struct(F.col(f"{side}_lon").alias("lon"), F.col(f"{side}_lat").alias("lat")))
+
+    seen = n.where(F.col("lon").isNull()).select("cell_id", F.posexplode(F.array(sighting("prev"), sighting("next"))))
+    return seen.groupBy("cell_id").agg(
+        F.count(F.when(F.col("pos") == 0, 1)).alias("n_records"), F.count("col").alias("n_sightings"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY col.lon)").alias("lon"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY col.lat)").alias("lat"),
+    )

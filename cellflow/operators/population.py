@@ -92,6 +92,22 @@ def od_by_purpose(trips: DataFrame, anchors: DataFrame) -> DataFrame:
     return _trips_and_travellers(t, ["purpose", "origin_zone", "dest_zone"])
 
 
+def od_by_mode(trips: DataFrame, anchors: DataFrame, modes: DataFrame) -> DataFrame:
+    """Origin-destination matrix by the travellers' commute mode.
+
+    ``modes`` holds one ``predicted_mode`` per subscriber. Only trips between
+    home and work have a mode; all others count under a null mode. ``share`` is
+    a mode's part of the pair's trips with a known mode.
+    """
+    t = trip_purpose(trips, anchors).where(F.col("origin_zone").isNotNull() & F.col("dest_zone").isNotNull())
+    t = t.join(modes, "subscriber_id", "left").withColumn(
+        "mode", F.when(F.col("purpose") == "hbw", F.col("predicted_mode")))
+    counts = _trips_and_travellers(t, ["origin_zone", "dest_zone", "mode"])
+    known = F.when(F.col("mode").isNotNull(), F.col("n_trips"))
+    total = F.sum(known).over(Window.partitionBy("origin_zone", "dest_zone"))
+    return counts.withColumn("share", known / total)
+
+
 def commute_matrix(anchors: DataFrame, cell_dim: DataFrame) -> DataFrame:
     """Subscribers and mean home-work distance per (home zone, work zone)."""
     pos = broadcast_if_small(cell_dim.select("cell_id", "lon", "lat"))
@@ -131,6 +147,26 @@ def zone_population(positions: DataFrame, anchors: DataFrame, zones: DataFrame)
     )
 
 
+def zone_catchment(stays: DataFrame, anchors: DataFrame, zones: DataFrame) -> DataFrame:
+    """Where the people who spend time in each zone live.
+
+    One row per zone and home zone with the subscribers who stayed there, the
+    people they stand for by census weights, their hours, and the home zone's
+    share of all those people (null if the weights of the zone sum to 0).
+    """
+    homes = anchors.where(F.col("home_zone").isNotNull()).select("subscriber_id", "home_zone").join(
+        resident_weights(anchors, zones), "subscriber_id")
+    per_sub = stays.where(F.col("zone_id").isNotNull()).groupBy("zone_id", "subscriber_id").agg(
+        F.sum("duration_us").alias("_us"))
+    out = per_sub.join(homes, "subscriber_id").groupBy("zone_id", "home_zone").agg(
+        F.count(F.lit(1)).alias("n_subscribers"),
+        F.sum("weight").alias("est_people"),
+        (F.sum("_us") / F.lit(3600.0 * US_PER_S)).alias("person_hours"),
+    )
+    total = F.sum("est_people").over(Window.partitionBy("zone_id"))
+    return out.withColumn("share", F.try_divide(F.col("est_people"), total))
+
+
 def cell_load(located: DataFrame, cell_zones: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Records and distinct subscribers per time bucket at cell, zone, district
     and network level, in one table (one grouping-sets aggregation)."""

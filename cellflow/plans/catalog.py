@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellflow.operators import cleaning, network, population, quality, subscriber
 from cellflow.plans.inputs import Inputs
 from cellflow.schemas import ANCHOR_COLUMNS, LOCATED_COLUMNS, TRIP_COLUMNS, VISIT_COLUMNS
+from cellflow.session import materialize
 
 
 def validate_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +96,9 @@ def positions_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def home_work(spark: SparkSession, folder: str) -> DataFrame:
-    """Home and workplace cells per subscriber."""
-    return Inputs(spark, folder).anchors.select(*ANCHOR_COLUMNS)
+    """Home and workplace cells per subscriber, written as a table."""
+    from cellflow.plans import jobs
+    return jobs.anchors_table(spark, Inputs(spark, folder).stays, _out(spark, "anchors")).select(*ANCHOR_COLUMNS)
 
 
 def top_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,4 +467,38 @@ def commute_mode_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Commute mode predicted for every commuter, trained on survey answers."""
     from cellflow.operators import models
     i = Inputs(spark, folder)
-    return models.commute_mode_classifier(i.trips, i.anchors, i.table("travel_survey"))
+    return models.commute_mode_classifier(i.trips, i.anchors, models.survey_modes(i.table("travel_survey")))
+
+
+def od_matrix_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per zone pair split by commute mode, learnt from the commuter panel."""
+    from cellflow.operators import models
+    i = Inputs(spark, folder)
+    modes = models.commute_mode_classifier(i.trips, i.anchors, models.panel_modes(i.table("commute_panel")))
+    return population.od_by_mode(i.trips, i.anchors, modes)
+
+
+def zone_catchment(spark: SparkSession, folder: str) -> DataFrame:
+    """Home zones of the people who spend time in each zone."""
+    i = Inputs(spark, folder)
+    return population.zone_catchment(i.stays, i.anchors, i.zones)
+
+
+def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How many subscribers their main places single out."""
+    from cellflow.operators import privacy
+    i = Inputs(spark, folder)
+    return privacy.reidentification_risk(i.stays, i.zones)
+
+
+def cell_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells that fall silent while their handover neighbours stay active."""
+    i = Inputs(spark, folder)
+    located = materialize(cleaning.locate(i.deduplicated_bucketed, i.cell_dim))
+    return network.cell_outages(located, network.cell_handover_pairs(located, i.cell_dim))
+
+
+def unknown_cell_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated positions of cells without a known one."""
+    i = Inputs(spark, folder)
+    return network.unknown_cell_positions(i.deduplicated_bucketed, i.cells)

@@ -31,9 +31,13 @@ def ingest_signals_daily(spark: SparkSession, signals: DataFrame, out_path: str,
 
 def ingest_feed_lines(spark: SparkSession, feed_lines: DataFrame, cells: DataFrame, out_path: str,
                       rejects_path: str) -> DataFrame:
-    """Parse the legacy probe export, quarantine bad lines, store kept records by date."""
+    """Parse the legacy probe export, quarantine bad lines, store kept records by date.
+
+    Rejected lines keep their raw text and are stored by source file, so a run
+    replaces the rejects of the files that it reads and leaves those of others.
+    """
     parsed = feed.parse_feed_lines(feed_lines, cells)
-    write_table(parsed.where(F.col("reject_reason").isNotNull()), rejects_path)
+    write_by_date(parsed.where(F.col("reject_reason").isNotNull()), rejects_path, date_col="src_file")
     write_by_date(feed.feed_records(parsed), out_path, ts_col="ts")
     return spark.read.parquet(out_path).select("record_id", "subscriber_id", "ts", "cell_id", "event_type", "src_file")
 
@@ -74,6 +78,12 @@ def stays_table(spark: SparkSession, signals: DataFrame, cells: DataFrame, zones
     return spark.read.parquet(out_path).select(*VISIT_COLUMNS)
 
 
+def anchors_table(spark: SparkSession, stays: DataFrame, out_path: str) -> DataFrame:
+    """Write every subscriber's home and workplace and return the written table."""
+    write_table(subscriber.home_work(stays), out_path)
+    return spark.read.parquet(out_path)
+
+
 def od_matrix_job(spark: SparkSession, signals: DataFrame, cells: DataFrame, zones_df: DataFrame,
                   out_path: str, k: int = 15) -> DataFrame:
     """Raw records to the published zone-to-zone trip matrix, small counts suppressed."""

@@ -55,6 +55,7 @@ TRAVEL_SURVEY = _schema(
     "survey_id bigint, subscriber_id bigint, survey_date date, home_zone_id bigint, "
     "work_zone_id bigint, main_mode string, n_trips int, weight double"
 )
+COMMUTE_PANEL = _schema("answer_id bigint, subscriber_id bigint, answered_at timestamp_ntz, commute_mode string")
 
 INPUTS = {
     "signals": SIGNALS,
@@ -64,6 +65,7 @@ INPUTS = {
     "subscribers": SUBSCRIBERS,
     "feed_lines": FEED_LINES,
     "travel_survey": TRAVEL_SURVEY,
+    "commute_panel": COMMUTE_PANEL,
 }
 
 LOCATED_COLUMNS = [

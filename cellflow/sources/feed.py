@@ -21,6 +21,8 @@ EVENT_CODES = {
     "DET": "detach",
 }
 
+RAW_COLUMNS = ["msisdn", "evt_time", "lac", "ci", "evt", "probe"]
+
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
@@ -40,14 +42,15 @@ def _parse_time(s: F.Column) -> F.Column:
 
 
 def parse_feed_lines(feed_lines: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every line with parsed ``subscriber_id, ts, cell_id, event_type`` and
-    ``reject_reason`` (first of bad_subscriber, bad_ts, unknown_cell; null if kept)."""
+    """Every line with its raw text, the parsed ``subscriber_id, ts, cell_id,
+    event_type`` and ``reject_reason`` (first of bad_subscriber, bad_ts,
+    unknown_cell; null if kept)."""
     msisdn = _strip("msisdn")
     sub = F.when(msisdn.rlike(r"^[0-9]{1,19}$"), msisdn.try_cast("bigint"))
     lac, ci = _strip("lac"), _strip("ci")
     codes = F.create_map(*[F.lit(x) for kv in EVENT_CODES.items() for x in kv])
     parsed = feed_lines.select(
-        "line_id", "src_file",
+        "line_id", "src_file", *RAW_COLUMNS,
         sub.alias("subscriber_id"),
         _parse_time(_strip("evt_time")).alias("ts"),
         F.when(lac.rlike(r"^[0-9]+$"), lac.try_cast("int")).alias("_lac"),

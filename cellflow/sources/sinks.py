@@ -11,11 +11,12 @@ def write_by_date(df: DataFrame, path: str, ts_col: str | None = None, date_col:
 
     Dynamic partition overwrite: a run replaces exactly the dates present in
     ``df`` and leaves the other dates of the table as they were, so rerunning a
-    job for some days is safe and repeatable.
+    job for some days is safe and repeatable. Rows are brought together by date
+    first, so a date has few files; a large date is still split over several tasks.
     """
     out = df.withColumn(date_col, F.to_date(ts_col)) if ts_col else df
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", F.col(date_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)

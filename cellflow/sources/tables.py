@@ -1,7 +1,7 @@
 """Parquet tables of one data folder.
 
 A folder holds one ``<name>.parquet`` per table (signals, cells, zones,
-cell_updates, subscribers, feed_lines, travel_survey). Timestamps are stored
+cell_updates, subscribers, feed_lines, travel_survey, commute_panel). Timestamps are stored
 without a time zone, so Spark reads them as ``timestamp_ntz``.
 """
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellflow import schemas
 
-TABLES = ("signals", "cells", "zones", "cell_updates", "subscribers", "feed_lines", "travel_survey")
+TABLES = ("signals", "cells", "zones", "cell_updates", "subscribers", "feed_lines", "travel_survey",
+          "commute_panel")
 
 
 def table_path(folder: str, name: str) -> str:
