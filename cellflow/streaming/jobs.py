@@ -108,12 +108,15 @@ def read_clean_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _window_agg(df: DataFrame, key: str, window: str, slide: str | None, exact: bool) -> DataFrame:
+    """Counts per window and ``key``. Exact counts of subscribers take two steps, per
+    subscriber and then per key, so no set of subscribers is ever held in one place."""
     w = F.window(EVENT_TIME, window, slide) if slide else F.window(EVENT_TIME, window)
-    distinct = (
-        F.size(F.collect_set("subscriber_id")).cast("bigint").alias("n_subscribers")
-        if exact else F.approx_count_distinct("subscriber_id", 0.02).alias("n_subscribers_approx")
-    )
-    out = df.groupBy(w.alias("_w"), key).agg(F.count(F.lit(1)).alias("n_records"), distinct)
+    if exact:
+        per_sub = df.groupBy(w.alias("_w"), key, "subscriber_id").agg(F.count(F.lit(1)).alias("_n"))
+        out = per_sub.groupBy("_w", key).agg(F.sum("_n").alias("n_records"), F.count("subscriber_id").alias("n_subscribers"))
+    else:
+        out = df.groupBy(w.alias("_w"), key).agg(
+            F.count(F.lit(1)).alias("n_records"), F.approx_count_distinct("subscriber_id", 0.02).alias("n_subscribers_approx"))
     return out.select(
         _wall(F.col("_w.start")).alias("window_start"), _wall(F.col("_w.end")).alias("window_end"), key,
         *[c for c in out.columns if c not in ("_w", key)],
@@ -144,9 +147,11 @@ def windowed_counts(spark: SparkSession, clean_path: str, out_path: str, checkpo
     stream = read_clean_stream(spark, clean_path).where(F.col(key).isNotNull()).withWatermark(EVENT_TIME, delay)
     run_to_table(_window_agg(stream, key, window, slide, exact), out_path, checkpoint)
     closed = spark.read.parquet(out_path)
+    last = _last_value(closed, "window_end")
     batch = with_event_time(spark.read.parquet(clean_path)).where(F.col(key).isNotNull())
-    return closed.unionByName(_after(_window_agg(batch, key, window, slide, exact), "window_end",
-                                     _last_value(closed, "window_end")))
+    if last is not None:  # windows that are still open hold no older records
+        batch = batch.where(F.col("ts") >= F.lit(last).cast("timestamp_ntz") - F.expr(f"INTERVAL {window}"))
+    return closed.unionByName(_after(_window_agg(batch, key, window, slide, exact), "window_end", last))
 
 
 def cell_sessions(spark: SparkSession, clean_path: str, out_path: str, checkpoint: str,
@@ -192,20 +197,32 @@ def last_seen(spark: SparkSession, clean_path: str, out_path: str, checkpoint: s
 
 
 def late_records(spark: SparkSession, signals_path: str, out_path: str, checkpoint: str,
-                 max_lag_s: int = 600) -> DataFrame:
+                 max_lag_s: int = 600, delay: str = "1 hour") -> DataFrame:
     """Records arriving more than ``max_lag_s`` after their event time, per hour
-    of arrival: count, largest delay (whole seconds) and distinct subscribers."""
-    s = read_signal_stream(spark, signals_path)
+    of arrival: count, largest delay (whole seconds) and distinct subscribers.
+
+    An hour is written once the stream has moved ``delay`` beyond it, and its
+    state is dropped then. Hours still open at the end of the input are counted
+    from the records received since the last written hour.
+    """
     lag = micros_between("ts", "received_ts")
-    late = s.where(F.col("ts").isNotNull() & (lag > F.lit(int(max_lag_s) * US_PER_S))).withColumn("_lag", lag)
-    hour = from_epoch_us(F.floor(epoch_us("received_ts") / F.lit(3600 * US_PER_S)).cast("bigint") * F.lit(3600 * US_PER_S))
-    agg = late.groupBy(hour.alias("hour_ts")).agg(
-        F.count(F.lit(1)).alias("n_late"),
-        F.floor(F.max("_lag") / F.lit(US_PER_S)).cast("bigint").alias("max_lag_s"),
-        F.size(F.collect_set("subscriber_id")).cast("bigint").alias("n_subscribers"),
-    )
-    run_upserts(agg, out_path, checkpoint)
-    return read_upserts(spark, out_path, ["hour_ts"], ["hour_ts", "n_late", "max_lag_s", "n_subscribers"])
+
+    def hourly(records: DataFrame, watermark: bool) -> DataFrame:
+        late = with_event_time(records.where(F.col("ts").isNotNull() & (lag > F.lit(int(max_lag_s) * US_PER_S))),
+                               "received_ts").withColumn("_lag", lag)
+        late = late.withWatermark(EVENT_TIME, delay) if watermark else late
+        per_sub = late.groupBy(F.window(EVENT_TIME, "1 hour").alias("_w"), "subscriber_id").agg(
+            F.count(F.lit(1)).alias("_n"), F.max("_lag").alias("_lag"))
+        return per_sub.groupBy("_w").agg(
+            F.sum("_n").alias("n_late"), F.floor(F.max("_lag") / F.lit(US_PER_S)).cast("bigint").alias("max_lag_s"),
+            F.count("subscriber_id").alias("n_subscribers"),
+        ).select(_wall(F.col("_w.start")).alias("hour_ts"), "n_late", "max_lag_s", "n_subscribers")
+
+    run_to_table(hourly(read_signal_stream(spark, signals_path), True), out_path, checkpoint)
+    closed = spark.read.parquet(out_path)
+    last = _last_value(closed, "hour_ts")
+    received = _after(spark.read.schema(schemas.SIGNALS).parquet(signals_path), "received_ts", last)
+    return closed.unionByName(_after(hourly(received, False), "hour_ts", last))
 
 
 def run_clean(spark: SparkSession, signals_path: str, cell_dim: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
