@@ -437,6 +437,12 @@ def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
     return run.streams.late_records(spark, run.signals_path, *run.sink("late"))
 
 
+def live_zone_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """People moving between zones each hour, from the record stream."""
+    run = _StreamRun(spark, folder)
+    return run.streams.live_zone_moves(spark, run.signals_path, run.inputs.cell_dim, *run.sink("zone_moves"))
+
+
 def zone_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Zones ranked by PageRank in the trip flow network."""
     from cellflow.operators import flows

@@ -6,9 +6,8 @@ received more than ``max_lag`` after their event time, deduplicates on
 stream-static broadcast join. Windowed measures run on the clean record table
 in append mode, so a window is emitted once the watermark passes its end, and
 all state lives in the checkpoint, so a restart resumes without loss or double
-counting. Per-key tables (last seen, hourly late records) are kept by upsert:
-each micro-batch writes the updated keys into its own batch folder (rewritten
-whole if the batch is replayed), and the table is the latest row per key.
+counting. The last-seen table and the moves between zones are kept by replacing
+what a micro-batch touches, so a replayed batch changes nothing.
 
 Event time is carried as an instant (``_et``) made from the wall-clock
 microseconds, so windows align to wall-clock hours whatever the session time
@@ -18,13 +17,16 @@ zone.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow import schemas
-from cellflow.functions.timefn import US_PER_S, epoch_us, from_epoch_us, micros_between
+from cellflow.functions.timefn import US_PER_S, epoch_us, floor_ts, from_epoch_us, micros_between
+from cellflow.operators import sequence as seq
 from cellflow.operators.joins import broadcast_if_small
+from cellflow.sources.sinks import write_by_date
 
 EVENT_TIME = "_et"
 CLEAN_COLUMNS = schemas.LOCATED_COLUMNS
@@ -82,25 +84,12 @@ def run_to_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append"
     q.awaitTermination()
 
 
-def run_upserts(df: DataFrame, path: str, checkpoint: str) -> None:
-    """Run an update-mode aggregation, writing each batch's updated keys to its own folder."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    q = (
-        df.writeStream.outputMode("update").foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+def run_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand all available input to ``write``, one micro-batch after another."""
+    q = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
-def read_upserts(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The current table of an upsert log: the latest written row of each key."""
-    log = spark.read.parquet(path)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select(*columns)
-
-
 def read_clean_stream(spark: SparkSession, path: str) -> DataFrame:
     """The clean record table written by :func:`clean_stream`, read as a stream."""
     schema = spark.read.parquet(path).schema
@@ -182,18 +171,94 @@ def cell_sessions(spark: SparkSession, clean_path: str, out_path: str, checkpoin
     return closed.unionByName(_after(tail, "session_end", _last_value(closed, "session_end")))
 
 
+LAST_SEEN_COLUMNS = ["subscriber_id", "ts", "cell_id", "zone_id", "record_id"]
+# Every so many batches the whole last-seen table is written instead of its changes.
+COMPACT_EVERY = 20
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    """Each subscriber's record with the largest ts, then record_id."""
+    top = F.max(F.struct("ts", "record_id", "cell_id", "zone_id")).alias("_l")
+    return records.groupBy("subscriber_id").agg(top).select("subscriber_id", "_l.*").select(*LAST_SEEN_COLUMNS)
+
+
+def read_last_seen(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The last-seen table: its newest whole copy and the changes since then."""
+    log = spark.read.parquet(path)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    newest = log.agg(F.max("batch_id")).first()[0] or 0
+    return _latest(log.where(F.col("batch_id") >= newest - newest % COMPACT_EVERY))
+
+
 def last_seen(spark: SparkSession, clean_path: str, out_path: str, checkpoint: str) -> DataFrame:
     """Each subscriber's latest record (largest ts, then record_id), kept by upsert.
 
-    The state is a running maximum per subscriber, so a late older record never
-    replaces a newer one."""
-    stream = read_clean_stream(spark, clean_path)
-    agg = stream.groupBy("subscriber_id").agg(
-        F.max(F.struct("ts", "record_id", "cell_id", "zone_id")).alias("_l")
-    ).select("subscriber_id", F.col("_l.ts").alias("ts"), F.col("_l.cell_id").alias("cell_id"),
-             F.col("_l.zone_id").alias("zone_id"), F.col("_l.record_id").alias("record_id"))
-    run_upserts(agg, out_path, checkpoint)
-    return read_upserts(spark, out_path, ["subscriber_id"], ["subscriber_id", "ts", "cell_id", "zone_id", "record_id"])
+    Every micro-batch writes the latest records that it brought into a folder of
+    its own, which a replay replaces, and every ``COMPACT_EVERY``-th writes the
+    whole table, so reading never goes back further. A late older record never
+    replaces a newer one, and the stream keeps no state per subscriber.
+    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changes = _latest(batch)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            changes = _latest(changes.unionByName(read_last_seen(batch.sparkSession, out_path, before=batch_id)))
+        changes.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    run_batches(read_clean_stream(spark, clean_path), upsert, checkpoint)
+    return read_last_seen(spark, out_path)
+
+
+def _zone_moves(records: DataFrame, max_gap_s: int) -> DataFrame:
+    """Moves between zones per hour over located records, ordered by time, then cell."""
+    n = seq.with_neighbours(seq.assign_buckets(records), ["zone_id"], nxt=False, order=("ts", "cell_id"))
+    moves = n.where((F.col("prev_zone_id") != F.col("zone_id"))
+                    & (micros_between("prev_ts", "ts") <= F.lit(int(max_gap_s) * US_PER_S)))
+    per_sub = moves.groupBy(floor_ts("ts", 3600).alias("hour_ts"), F.col("prev_zone_id").alias("from_zone"),
+                            F.col("zone_id").alias("to_zone"), "subscriber_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_sub.groupBy("hour_ts", "from_zone", "to_zone").agg(
+        F.sum("_n").alias("n_moves"), F.count(F.lit(1)).alias("n_subscribers"))
+
+
+def live_zone_moves(spark: SparkSession, signals_path: str, cell_dim: DataFrame, out_path: str, checkpoint: str,
+                    max_gap_s: int = 3600, max_files_per_trigger: int | None = None) -> DataFrame:
+    """People moving between zones each hour, kept current from the record stream.
+
+    A move is a subscriber's record and the next one in another zone at most
+    ``max_gap_s`` later. ``out_path`` receives the clean records (``records``, a
+    folder per micro-batch) and the counts (``moves``, a folder per hour). Late
+    records can change moves already counted, so each micro-batch counts the
+    hours that its records can touch again, from the stored records around them.
+    Both steps replace what an interrupted run left, so a run with the same two
+    folders goes on where the last one stopped. An hour counted without any move
+    holds one row with ``n_moves`` 0, which the result leaves out.
+    """
+    records_path, moves_path = f"{out_path}/records", f"{out_path}/moves"
+    hour_us = 3600 * US_PER_S
+
+    def count_again(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.select("subscriber_id", "ts", "cell_id", "zone_id").write.mode("overwrite").parquet(
+            f"{records_path}/batch_id={batch_id}")
+        stored = session.read.parquet(records_path)
+        first, last = stored.where(F.col("batch_id") == batch_id).agg(
+            F.min(epoch_us("ts")), F.max(epoch_us("ts"))).first()
+        if first is None:
+            return
+        first, last = first // hour_us, (last + int(max_gap_s) * US_PER_S) // hour_us
+        us = epoch_us("ts")
+        around = stored.where((us >= first * hour_us - int(max_gap_s) * US_PER_S) & (us < (last + 1) * hour_us))
+        hour = F.floor(epoch_us("hour_ts") / F.lit(hour_us)).cast("bigint")
+        moves = _zone_moves(around.drop("batch_id"), max_gap_s).withColumn("hour", hour).where(F.col("hour") >= first)
+        hours = session.range(first, last + 1).select(
+            from_epoch_us(F.col("id") * hour_us).alias("hour_ts"), F.lit(0).cast("bigint").alias("n_moves"),
+            F.col("id").alias("hour"))
+        write_by_date(moves.unionByName(hours, allowMissingColumns=True), moves_path, date_col="hour")
+
+    located = clean_stream(read_signal_stream(spark, signals_path, max_files_per_trigger), cell_dim)
+    run_batches(located.where(F.col("zone_id").isNotNull()), count_again, checkpoint)
+    return spark.read.parquet(moves_path).where(F.col("n_moves") > 0).select(
+        "hour_ts", "from_zone", "to_zone", "n_moves", "n_subscribers")
 
 
 def late_records(spark: SparkSession, signals_path: str, out_path: str, checkpoint: str,

@@ -1,13 +1,16 @@
 """Streaming jobs: a restart in the middle of the input gives the batch result."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from cellflow import schemas
 from cellflow.operators.zones import cell_dimension
 from cellflow.sources.tables import load_table
 from cellflow.streaming import jobs
+from tests.fixtures import T0, grid_cells, grid_zones
 
 
 def test_restart_gives_same_windows(spark, small_folder):
@@ -39,3 +42,37 @@ def test_restart_gives_same_windows(spark, small_folder):
     assert result.count() == batch.count()
     assert result.exceptAll(batch).count() == 0
     assert os.path.isdir(clean_ck)
+
+
+def deliver(spark, path, number, rows):
+    """Write made-up records ``(record_id, subscriber, minutes after T0, cell)`` as one delivery."""
+    full = [(i, who, T0 + dt.timedelta(minutes=m), cell, "data", T0 + dt.timedelta(minutes=m, seconds=5))
+            for i, who, m, cell in rows]
+    spark.createDataFrame(full, schemas.SIGNALS).coalesce(1).write.parquet(f"{path}/part{number}")
+
+
+def test_last_seen_is_not_set_back_by_late_records(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    dim = cell_dimension(grid_cells(spark), grid_zones(spark)).cache()
+    deliveries = [[(1, 1, 0, 0), (2, 2, 0, 5)], [(3, 1, 30, 1)], [(4, 1, 20, 2), (5, 3, 25, 7)], [(6, 2, 40, 9)]]
+    for number, rows in enumerate(deliveries):
+        deliver(spark, f"{base}/in", number, rows)
+        jobs.run_clean(spark, f"{base}/in/*", dim, f"{base}/clean", f"{base}/ck/clean")
+        table = jobs.last_seen(spark, f"{base}/clean", f"{base}/seen", f"{base}/ck/seen")
+    assert {r["subscriber_id"]: (r["record_id"], r["cell_id"]) for r in table.collect()} == {1: (3, 1), 2: (6, 9), 3: (5, 7)}
+
+
+def test_zone_moves_over_several_runs_equal_one_run(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    dim = cell_dimension(grid_cells(spark), grid_zones(spark)).cache()
+    # Cells 0, 2 and 4 lie in zones 0, 1 and 2. The late record at minute 55 takes the only move out of the second hour.
+    deliveries = [[(1, 1, 50, 0), (2, 1, 65, 2), (3, 2, 10, 0)], [(4, 1, 55, 2), (5, 2, 70, 4)], [(6, 2, 131, 0), (7, 1, 125, 2)]]
+    hour = lambda h: T0 + dt.timedelta(hours=h)
+    expected = [[(hour(1), 0, 1, 1, 1)], [(hour(0), 0, 1, 1, 1), (hour(1), 0, 2, 1, 1)]]
+    for number, rows in enumerate(deliveries):
+        deliver(spark, f"{base}/in", number, rows)
+        moves = jobs.live_zone_moves(spark, f"{base}/in/*", dim, f"{base}/out", f"{base}/ck")
+        assert sorted(map(tuple, moves.collect())) == expected[min(number, 1)]
+    once = jobs.live_zone_moves(spark, f"{base}/in/*", dim, f"{base}/out2", f"{base}/ck2")
+    assert sorted(map(tuple, once.collect())) == expected[1]
