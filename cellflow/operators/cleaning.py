@@ -7,7 +7,7 @@ steps use the skew-safe helpers of :mod:`cellflow.operators.sequence`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow.functions.geo import haversine_m
@@ -147,10 +147,19 @@ def suppress_ping_pong(located: DataFrame, max_span_s: int = 600) -> DataFrame:
 
 
 def prepare(signals: DataFrame, cell_dim: DataFrame, split_rows: int = seq.DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """Valid, deduplicated, located records with their ``_bucket`` column."""
-    valid = valid_rows(signals)
-    located = locate(deduplicate(valid.select(*SIGNAL_COLUMNS)), cell_dim)
-    return seq.assign_buckets(located, source=valid.select("subscriber_id", "ts"), split_rows=split_rows)
+    """Valid, deduplicated, located records with their ``_bucket`` column and bucket edges.
+
+    Records are shuffled once, by subscriber and bucket. Copies of a record share
+    its bucket, so deduplication (the same rule as :func:`deduplicate`) and the
+    edges need no further exchange. The result is written once, because the
+    ordered steps read it several times.
+    """
+    valid = valid_rows(signals).select("record_id", "subscriber_id", "ts", "cell_id", "event_type")
+    bucketed = seq.assign_buckets(valid, source=valid.select("subscriber_id", "ts"), split_rows=split_rows)
+    located = locate(bucketed, cell_dim).repartition(seq.KEY, seq.BUCKET)
+    copies = Window.partitionBy(seq.KEY, seq.BUCKET, "ts", "cell_id").orderBy("record_id", "event_type")
+    unique = located.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+    return materialize(seq.mark_edges(unique))
 
 
 def clean_signals(signals: DataFrame, cell_dim: DataFrame, *, max_kmh: float = 200.0,
