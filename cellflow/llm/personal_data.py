@@ -40,6 +40,39 @@ def passes_mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+# Characters of an international bank account number by its country code.
+ACCOUNT_LENGTHS = {entry[:2]: int(entry[2:]) for entry in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+).split()}
+# Looks ahead only, so that a number can also begin inside what another start reaches over.
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
+
+
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """International bank account numbers, without the capitals and digits of words that follow them.
+
+    A number ends with a word, at the length of its country. For a country
+    without a known length it is the longest that passes the checksum.
+    """
+    end = 0
+    for m in _ACCOUNT.finditer(text):
+        if m.start() < end:
+            continue
+        found = m[1]
+        length = ACCOUNT_LENGTHS.get(found[:2])
+        for stop in [len(found), *(i for i in range(len(found) - 1, 0, -1) if found[i] == " ")]:
+            account = found[:stop].replace(" ", "")
+            if len(account) < 15:
+                break
+            if length in (None, len(account)) and passes_mod97(account):
+                end = m.start() + stop
+                yield m.start(), end
+                break
+
+
 def digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -72,22 +105,26 @@ def _is_ip(found: str) -> bool:
 
 
 class Proposal(NamedTuple):
-    """An uncertain kind: its pattern, checksum, score without context and telling words."""
+    """An uncertain kind: how to find what has its form and checksum, its score without context and telling words."""
 
     kind: str
-    pattern: re.Pattern
-    valid: Callable[[str], bool]
+    find: Callable[[str], Iterator[tuple[int, int]]]
     score: float
     context: re.Pattern
 
 
+def matches(pattern: str, valid: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
+    """A search for the matches of a pattern that are valid."""
+    form = re.compile(pattern)
+    return lambda text: (m.span() for m in form.finditer(text) if valid(m[0]))
+
+
 PROPOSALS = (
-    Proposal("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"),
-             lambda s: passes_mod97(s.replace(" ", "")), 0.8, re.compile(r"(?i)\b(iban|account|bank|konto|compte|cuenta)")),
-    Proposal("short_card", re.compile(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,14}(?![ -]?[0-9])"),
-             lambda s: passes_luhn(digits_of(s)), 0.4, re.compile(r"(?i)\b(card|credit|visa|amex|karte|carte|tarjeta)")),
-    Proposal("social_security", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
-             lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000",
+    Proposal("iban", accounts, 0.8, re.compile(r"(?i)\b(iban|account|bank|konto|compte|cuenta)")),
+    Proposal("short_card", matches(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,14}(?![ -]?[0-9])",
+                                   lambda s: passes_luhn(digits_of(s))), 0.4, re.compile(r"(?i)\b(card|credit|visa|amex|karte|carte|tarjeta)")),
+    Proposal("social_security", matches(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+                                        lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000"),
              0.4, re.compile(r"(?i)\b(ssn|social security)")),
 )
 
@@ -110,12 +147,11 @@ def find_spans(text: str) -> list[Span]:
 def _proposed(text: str, proposals: tuple[Proposal, ...]) -> list[Span]:
     out = []
     for p in proposals:
-        for m in p.pattern.finditer(text):
-            if p.valid(m[0]):
-                near = text[max(0, m.start() - CONTEXT_CHARS): m.end() + CONTEXT_CHARS]
-                score = p.score + (CONTEXT_GAIN if p.context.search(near) else 0)
-                if score >= REPORT:
-                    out.append(Span(p.kind, *m.span(), min(score, 1.0)))
+        for start, end in p.find(text):
+            near = text[max(0, start - CONTEXT_CHARS): end + CONTEXT_CHARS]
+            score = p.score + (CONTEXT_GAIN if p.context.search(near) else 0)
+            if score >= REPORT:
+                out.append(Span(p.kind, start, end, min(score, 1.0)))
     return out
 
 

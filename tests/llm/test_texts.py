@@ -98,6 +98,14 @@ def test_uncertain_personal_data_needs_checksum_or_context():
     assert [s.kind for s in find_spans("SSN 219-09-9999")] == ["social_security"]
 
 
+def test_account_numbers_end_before_following_capitals():
+    # Well-known sample numbers, in sentences made up for this test.
+    plain, spaced, other = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"
+    for text, expected in [(f"{plain} BIC COBADEFFXXX", [plain]), (f"to {spaced} EUR 250", [spaced]), (f"{other} 2024 01 31", [other]),
+                           (f"{plain} {spaced}", [plain, spaced]), (f"REF AB12 {plain} BIC", [plain]), (f"{plain}X", [])]:
+        assert [text[s.start: s.end] for s in find_spans(text) if s.kind == "iban"] == expected
+
+
 def test_personal_data_keeps_every_row(spark):
     assert find_personal_data(table(spark, odd_rows())).count() == len(odd_rows())
 
