@@ -126,35 +126,70 @@ def _choose(rows: DataFrame, narrow: DataFrame, plan: DataFrame) -> DataFrame:
 
     Documents fall into bins by a seeded hash. Bins are taken in turn until the
     next one would exceed the words still due; in that bin, single documents
-    are taken from the longest down wherever they fit. Only the number of that
-    bin and its chosen documents go back to all rows, a few per pattern.
+    are taken from the longest down wherever they fit. If words are still due
+    after it, the later bins follow in the same way, without the documents that
+    are too long by now, until no document fits. What goes back to all rows are
+    the bins taken in each turn and the documents chosen one by one.
     """
     pattern = F.to_json(F.struct("_in"), {"ignoreNullFields": "false"})
-    plan = F.broadcast(plan.withColumn("_pattern", pattern).drop("_in"))
+    plan = materialize(plan.withColumn("_pattern", pattern).drop("_in"))
 
     def place(df: DataFrame) -> DataFrame:
-        return df.withColumn("_pattern", pattern).drop("_in").join(plan, "_pattern").withColumn("_bin", F.pmod("_draw", "bins"))
+        return (df.withColumn("_pattern", pattern).drop("_in").join(F.broadcast(plan), "_pattern")
+                .withColumn("_bin", F.pmod("_draw", "bins")))
 
-    placed = place(narrow)
-    bins = placed.groupBy("_pattern", "_bin").agg(F.sum("size").alias("words"), F.first("extra").alias("extra"))
-    upto = F.sum("words").over(Window.partitionBy("_pattern").orderBy("_bin"))
-    last = (bins.withColumn("due", F.col("extra") - upto + F.col("words"))
-            .where((F.col("due") >= 0) & (F.col("due") < F.col("words"))).select("_pattern", F.col("_bin").alias("_last"), "due"))
-    last = F.broadcast(materialize(last))
+    units = materialize(place(narrow).where("extra > 0").groupBy("_pattern", "_draw", "_bin")
+                        .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")))
 
     def fit(pool: pd.DataFrame) -> pd.DataFrame:
         due, chosen = pool["due"].iloc[0], []
         for draw, size in pool.sort_values(["size", "_draw"], ascending=False)[["_draw", "size"]].itertuples(index=False):
             if size <= due:
                 due -= size
-                chosen.append(draw)
-        return pd.DataFrame({"_pattern": pool["_pattern"].iloc[0], "_draw": chosen})
-
-    pools = (placed.select("_pattern", "_draw", "_bin", "size").join(last, "_pattern").where("_bin = _last")
-             .groupBy("_pattern", "_draw").agg(F.sum("size").alias("size"), F.first("due").alias("due")))
-    fitted = materialize(pools.groupBy("_pattern").applyInPandas(fit, "_pattern string, _draw long"))
-    more = F.when(F.col("extra") == 0, 0).when(F.col("_bin") < F.col("_last"), 1).when(F.col("_fits"), 1).otherwise(0)
-    return (place(rows).join(last.drop("due"), "_pattern", "left")
-            .join(F.broadcast(fitted.withColumn("_fits", F.lit(True))), ["_pattern", "_draw"], "left")
-            .withColumn("passes", (F.col("whole") + more).cast("int"))
-            .drop("_pattern", "_draw", "_bin", "_last", "_fits", "whole", "extra", "bins"))
+                chosen.append((draw, size))
+        return pd.DataFrame(chosen, columns=["_draw", "size"]).assign(_pattern=pool["_pattern"].iloc[0])
+
+    spark = rows.sparkSession
+    upto = F.sum("words").over(Window.partitionBy("_pattern").orderBy("_bin"))
+    # Per pattern, the words still due and the last bin that was looked at.
+    state = {r["_pattern"]: (r["extra"], -1) for r in plan.where("extra > 0").collect()}
+    turns: dict[str, list] = defaultdict(list)
+    fitted = spark.createDataFrame([], "_draw long, size long, _pattern string")
+    while state:
+        now = spark.createDataFrame([(p, *s) for p, s in state.items()], "_pattern string, due long, after long")
+        left = units.join(F.broadcast(now), "_pattern").where("_bin > after and size <= due")
+        bins = left.groupBy("_pattern", "_bin").agg(F.sum("size").alias("words"), F.first("due").alias("due"))
+        # The first bin that exceeds what is due, if any, and the words in the bins before it.
+        ends = (bins.withColumn("upto", upto).groupBy("_pattern")
+                .agg(F.min(F.when(F.col("upto") > F.col("due"), F.col("_bin"))).alias("last"),
+                     F.coalesce(F.max(F.when(F.col("upto") <= F.col("due"), F.col("upto"))), F.lit(0)).alias("taken")).collect())
+        cut = {}
+        for r in ends:
+            due, after = state[r["_pattern"]]
+            turns[r["_pattern"]].append((after, MAX_BINS if r["last"] is None else r["last"], due))
+            if r["last"] is not None:
+                cut[r["_pattern"]] = (due - r["taken"], r["last"])
+        state = {}
+        if cut:
+            at = spark.createDataFrame([(p, *c) for p, c in cut.items()], "_pattern string, due long, last long")
+            pools = left.drop("due").join(F.broadcast(at), "_pattern").where("_bin = last").select("_pattern", "_draw", "size", "due")
+            more = materialize(pools.groupBy("_pattern").applyInPandas(fit, fitted.schema))
+            fitted = fitted.unionByName(more)
+            used = {r["_pattern"]: r["n"] for r in more.groupBy("_pattern").agg(F.sum("size").alias("n")).collect()}
+            state = {p: (due - used.get(p, 0), last) for p, (due, last) in cut.items() if due > used.get(p, 0)}
+
+    turn_table = F.broadcast(spark.createDataFrame(
+        list(turns.items()), "_pattern string, _turns array<struct<after:long,last:long,due:long>>"))
+
+    def in_turn(size: Column) -> Column:
+        return F.coalesce(F.exists("_turns", lambda t: (F.col("_bin") > t["after"]) & (F.col("_bin") < t["last"]) & (size <= t["due"])),
+                          F.lit(False))
+
+    # Rows that repeat an id go by their common size, which the single row does not tell.
+    known = materialize(units.join(turn_table, "_pattern")
+                        .join(fitted.select("_pattern", "_draw", F.lit(True).alias("_fits")), ["_pattern", "_draw"], "left")
+                        .where("_fits or n > 1")
+                        .select("_pattern", "_draw", (F.coalesce("_fits", F.lit(False)) | in_turn(F.col("size"))).alias("_known")))
+    return (place(rows).join(turn_table, "_pattern", "left").join(known, ["_pattern", "_draw"], "left")
+            .withColumn("passes", (F.col("whole") + F.coalesce("_known", in_turn(F.col("size"))).cast("int")).cast("int"))
+            .drop("_pattern", "_draw", "_bin", "_turns", "_known", "whole", "extra", "bins"))

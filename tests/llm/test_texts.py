@@ -8,9 +8,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cellflow.llm.fingerprints import Sketch, compare_with_next
 from cellflow.llm.line_dedup import LineStore, document_lines, drop_repeated_lines
+from cellflow.llm.mixing import mix_sources, words
 from cellflow.llm.personal_data import BASE_KINDS, find_personal_data, find_spans
 from cellflow.llm.token_files import BLOCK_IDS, pack, read_token_files, unpack, write_token_files
 from cellflow.session import scratch_path
@@ -110,6 +112,16 @@ def test_personal_data_keeps_every_row(spark):
     assert find_personal_data(table(spark, odd_rows())).count() == len(odd_rows())
 
 
+def test_mix_meets_its_targets_despite_one_very_long_document(spark):
+    rng = random.Random(8)
+    for seed in range(3):
+        rows = [(i, "w " * rng.randint(5, 15), "a") for i in range(2000)] + [(5000, "w " * 12_000, "a"), (7, "w " * 9, "a")]
+        mixed, _, targets = mix_sources(table(spark, rows), F.array("source"), words(F.col("text")), seed=seed)
+        taken = mixed.select("row.doc_id", "size", "passes").collect()
+        assert len(taken) == len(rows) and len({r["passes"] for r in taken if r["doc_id"] == 7}) == 1
+        assert 0 <= targets["a"] - sum(r["size"] * r["passes"] for r in taken) < 15
+
+
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(7)
     for n in (0, 1, BLOCK_IDS, BLOCK_IDS + 3):
