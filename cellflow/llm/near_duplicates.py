@@ -17,7 +17,11 @@ How it stays distributed:
   members are tested against one leader, the member most like all the others.
   Members of bands that still hold several classes then meet in finer buckets,
   of documents that agree in two bands and later in three, each with a leader
-  of its own. So the tests grow with the number of documents, not of pairs.
+  of its own. So these tests grow with the number of documents, not of pairs.
+* Documents of bands that hold several classes even then are compared with each
+  other wherever they could be linked: with shingles ordered from rare to common,
+  the first one that two documents share bounds their similarity from above. In
+  a group around one template this rules out all but the real pairs untested.
 """
 
 from __future__ import annotations
@@ -146,8 +150,11 @@ def shingle_weights(docs: DataFrame) -> ShingleWeights:
     documents and returns the cells that it touched, and Spark adds up the tasks.
     """
     n_docs = docs.count()
-    crowds = _crowds(docs, n_docs)
+    return ShingleWeights(_sketch(docs, _crowds(docs, n_docs)), n_docs)
 
+
+def _sketch(docs: DataFrame, crowds: dict[int, float]) -> np.ndarray:
+    """Documents per cell of the frequency sketch; those of a crowd count as one together."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * SKETCH_WIDTH)
         for batch in batches:
@@ -166,7 +173,7 @@ def shingle_weights(docs: DataFrame) -> ShingleWeights:
     found = sums.toArrow()
     sketch = np.zeros(2 * SKETCH_WIDTH, dtype=np.float32)
     sketch[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return ShingleWeights(sketch.reshape(2, SKETCH_WIDTH), n_docs)
+    return sketch.reshape(2, SKETCH_WIDTH)
 
 
 def _signatures(docs: DataFrame, shared, bands: int, rows: int) -> DataFrame:
@@ -297,9 +304,63 @@ def _classes(members: DataFrame, texts: DataFrame, shared, threshold: float) ->
         buckets = materialize(finer)
         if buckets.isEmpty():
             break
+    # Two members of a band were both tested against its leader, but not yet against each other.
+    mixed = (open_bands.join(label, "_id").groupBy("band")
+             .agg(F.min("class").alias("x"), F.max("class").alias("y"), F.count(F.lit(1)).alias("n"))
+             .where("x != y and n > 2").select("band"))
+    rest = materialize(texts.join(open_bands.join(mixed, "band", "left_semi").select("_id").distinct(), "_id", "left_semi"))
+    if not rest.isEmpty():
+        found = materialize(_links(_possible_pairs(rest, label, shared, threshold), texts, shared, threshold))
+        links = links.unionByName(found).distinct()
+        label = _merge(label, found)
     return label, links
 
 
+def _possible_pairs(texts: DataFrame, label: DataFrame, shared, threshold: float) -> DataFrame:
+    """All pairs of documents of different classes whose similarity could reach the threshold.
+
+    Every document's shingles are put in one common order, rare ones first. What
+    two documents share weighs no more than what either has left from their first
+    common shingle on. So a linked pair has a common shingle with at least
+    ``threshold`` of each document's weight left, and more of the lighter one's.
+    """
+    frequency = texts.sparkSession.sparkContext.broadcast(_sketch(texts, {}))
+    joint = threshold / (1 + threshold) * (1 - 1e-6)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, sketch = shared.value, frequency.value
+        for batch in batches:
+            for i, j in slices(batch["_text"]):
+                hashes, counts, offsets = distinct_per_text(*text_shingles(batch["_text"].slice(i, j - i)))
+                if not len(hashes):
+                    continue
+                # Never below the true number of documents, so what is under 2 has no partner.
+                found = np.minimum(*(sketch[row][cells(hashes, row)] for row in (0, 1)))
+                weight = (1 + np.log(counts)) * weights.rarity(hashes)
+                text = np.repeat(np.arange(j - i), np.diff(offsets))
+                order = np.lexsort((hashes, found, text))
+                before = np.concatenate(([0], np.cumsum(weight[order], dtype=np.float64)))
+                total = (before[offsets[1:]] - before[offsets[:-1]])[text]
+                left = before[offsets[1:]][text] - before[:-1]
+                at = np.flatnonzero((left >= threshold * (1 - 1e-6) * total) & (found[order] > 1.5))
+                ids = batch["_id"].slice(i, j - i).to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[text[at]]), pa.array(hashes[order][at].view(np.int64)), pa.array(left[at]), pa.array(total[at])],
+                    ["_id", "shingle", "left", "total"])
+
+    begun = materialize(texts.select("_id", "_text").mapInArrow(begin, "_id long, shingle long, left double, total double")
+                        .join(label, "_id").withColumn("early", F.col("left") >= 2 * joint * F.col("total")))
+    mixed = (begun.groupBy("shingle").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.max("early").alias("early"))
+             .where("x != y and early").select("shingle"))
+    begun = materialize(begun.join(mixed, "shingle", "left_semi"))
+    light, heavy = begun.where("early").alias("l"), begun.alias("h")
+    return (light.join(heavy, F.col("l.shingle") == F.col("h.shingle"))
+            .where((F.col("l.class") != F.col("h.class"))
+                   & (F.struct("l.total", "l._id") < F.struct("h.total", "h._id"))
+                   & (F.least("l.left", "h.left") >= joint * (F.col("l.total") + F.col("h.total"))))
+            .select(F.least("l._id", "h._id").alias("b"), F.greatest("l._id", "h._id").alias("a")).distinct())
+
+
 def _merge(label: DataFrame, links: DataFrame) -> DataFrame:
     """Join the classes that the links connect."""
     ends = (links.join(label.withColumnsRenamed({"_id": "a", "class": "x"}), "a")

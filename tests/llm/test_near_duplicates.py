@@ -44,6 +44,21 @@ def test_large_group_around_one_original(spark):
     assert all(got[600 + i] == 600 + i for i in range(50))
 
 
+def test_pairs_inside_a_large_group_on_one_template(spark):
+    """Documents on one template are too unlike to be linked, except for one true partner each."""
+    rng = random.Random(3)
+    template = sentence(rng, 400)
+    rows = []
+    for i in range(150):
+        own = edited(rng, template, 4)
+        rows += [(2 * i, edited(rng, own, 3)), (2 * i + 1, edited(rng, own, 3))]
+    runs = [word_runs(text) for _, text in rows]
+    partners = [i for i in range(0, 300, 2) if len(runs[i] & runs[i + 1]) >= 0.82 * len(runs[i] | runs[i + 1])]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(table(spark, rows)).collect()}
+    assert len(partners) > 140 and len(set(got.values())) > 75
+    assert [i for i in partners if got[i] != got[i + 1]] == []
+
+
 def test_odd_rows(spark):
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates(table(spark, odd_rows())).collect()}
     assert got == {1: -3, 2: 2, 3: 2, 4: 2, 5: 5, 7: -3, 8: 8, 9: 9, -3: -3}
