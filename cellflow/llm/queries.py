@@ -18,6 +18,7 @@ from .mixing import mix_sources, words
 from .near_duplicates import near_duplicates
 from .personal_data import BASE_KINDS, find_personal_data, spans_text
 from .quality import score_quality
+from .simhash import simhash_components
 from .token_files import read_token_files, write_token_files
 
 END_OF_DOCUMENT = 1
@@ -101,3 +102,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(load_table(spark, folder, "pages"))
+
+
+def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among those linked to it."""
+    found = simhash_components(load_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
