@@ -17,6 +17,7 @@ from .line_dedup import drop_repeated_lines
 from .mixing import mix_sources, words
 from .near_duplicates import near_duplicates
 from .personal_data import BASE_KINDS, find_personal_data, spans_text
+from .phrases import mine_phrases
 from .quality import score_quality
 from .simhash import simhash_components
 from .token_files import read_token_files, write_token_files
@@ -108,3 +109,8 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among those linked to it."""
     found = simhash_components(load_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language that hold together most."""
+    return mine_phrases(load_table(spark, folder, "documents"))
