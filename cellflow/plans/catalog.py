@@ -508,3 +508,42 @@ def unknown_cell_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated positions of cells without a known one."""
     i = Inputs(spark, folder)
     return network.unknown_cell_positions(i.deduplicated_bucketed, i.cells)
+
+
+def stays_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays kept current over deliveries of one week each, in order of arrival."""
+    from cellflow.plans.deliveries import apply_delivery, read_stays
+    from cellflow.session import scratch_path
+    i = Inputs(spark, folder)
+    base = scratch_path(spark, "deliveries")
+    week = F.to_date(F.date_trunc("week", "received_ts"))
+    for (start,) in i.signals.select(week.alias("week")).distinct().orderBy("week").collect():
+        apply_delivery(spark, i.signals.where(week == F.lit(start)), i.cell_dim, f"{base}/records", f"{base}/stays")
+    return read_stays(spark, f"{base}/stays")
+
+
+def radius_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays within 500 metres of where they began."""
+    from cellflow.operators import radius
+    return radius.radius_stays(Inputs(spark, folder).clean)
+
+
+def peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """The most people present at one moment per cell and day."""
+    from cellflow.operators import presence
+    return presence.peak_occupancy(Inputs(spark, folder).visits)
+
+
+def shared_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people any two zones have in common per week, from stored summaries."""
+    from cellflow.plans import jobs
+    from cellflow.session import scratch_path
+    return jobs.shared_visitors_by_week(spark, Inputs(spark, folder).clean, scratch_path(spark, "visitors"))
+
+
+def private_od_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """A zone-to-zone trip matrix with noise that protects every subscriber."""
+    from cellflow.plans import jobs
+    from cellflow.session import scratch_path
+    i = Inputs(spark, folder)
+    return jobs.private_od_matrix(spark, i.trips, i.zones, scratch_path(spark, "private-od"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.operators import cleaning, inventory, population, subscriber, trajectory, zones
+from cellflow.operators import cleaning, inventory, population, presence, privacy, subscriber, trajectory, zones
 from cellflow.sources import feed
 from cellflow.sources.sinks import write_by_date, write_table
 from cellflow.schemas import VISIT_COLUMNS
@@ -115,3 +115,25 @@ def cell_inventory_merge(spark: SparkSession, cells: DataFrame, updates: DataFra
     """
     write_table(inventory.cell_inventory_merge(cells, updates), out_path)
     return spark.read.parquet(out_path)
+
+
+def private_od_matrix(spark: SparkSession, trips: DataFrame, zones_df: DataFrame, out_path: str,
+                      max_trips: float = 20.0, epsilon: float = 1.0) -> DataFrame:
+    """A trip matrix with a formal privacy guarantee, written once and read back.
+
+    Adding or removing everything about one subscriber changes the bounded
+    matrix by at most ``max_trips`` in total, and Laplace noise of scale
+    ``max_trips / epsilon`` on every pair of zones hides that: the published table
+    is ``epsilon``-differentially private. Each further run on the same data
+    spends as much again.
+    """
+    bounded = privacy.bounded_od_matrix(trips, zones_df, max_trips)
+    write_table(privacy.add_laplace_noise(bounded, "bounded", max_trips / epsilon, "noisy_trips"), out_path)
+    return spark.read.parquet(out_path)
+
+
+def shared_visitors_by_week(spark: SparkSession, clean: DataFrame, summaries_path: str) -> DataFrame:
+    """Store the visitors of every zone and hour as small summaries, and compare zones by week from these alone."""
+    write_by_date(presence.visitor_summaries(clean), summaries_path, ts_col="hour_ts")
+    week = F.to_date(F.date_trunc("week", "hour_ts"))
+    return presence.shared_visitors(spark.read.parquet(summaries_path), week, "week_start")
