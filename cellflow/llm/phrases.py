@@ -16,7 +16,7 @@ How it stays distributed:
 * Only pointers at frequent words that begin frequent pairs are sorted. Frequent
   words and pairs are counted exactly by Spark; tasks see them as bitmaps of a
   fixed size, which may let a few others pass but never hide a frequent one.
-* Equal beginnings within one block of text travel as one row with a count.
+* Equal pointers of one task travel as one row with a count.
 
 Words travel as 64-bit hashes of their language and text.
 """
@@ -38,7 +38,9 @@ from .hashing import mix, word_hashes
 
 MAX_WORDS = 5
 MIN_COUNT = 100
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+# Different rows that a task adds up before it passes them on.
+TALLY_ROWS = 1 << 20
 FILTER_BITS = 1 << 26
 # Pointers with the same leading words above which these are dealt by one more word.
 MOST_TOGETHER = 500_000
@@ -104,6 +106,28 @@ def _words(texts: list[bytes], langs: list[str]) -> Words:
     return Words(texts, [salt[lang] for lang in langs])
 
 
+def _added_up(blocks: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Adds up the last column (counts) of rows that are equal in the first (a key), over many blocks of a task."""
+    held, size = [], 0
+    for block in blocks:
+        held.append(block)
+        size += len(block[0])
+        if size >= TALLY_ROWS:
+            held = [_equal_rows_added(held)]
+            size = len(held[0][0])
+            if size >= TALLY_ROWS // 2:
+                yield held[0]
+                held, size = [], 0
+    if held:
+        yield _equal_rows_added(held)
+
+
+def _equal_rows_added(blocks: list[list[np.ndarray]]) -> list[np.ndarray]:
+    *columns, n = (np.concatenate(c) for c in zip(*blocks))
+    _, first, group = np.unique(columns[0], return_index=True, return_inverse=True)
+    return [c[first] for c in columns] + [np.bincount(group, n, len(first)).astype(np.int64)]
+
+
 def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
     """One hash for each word and the next one (for the last word: a meaningless one)."""
     return mix(hashes * _PLACE[0] + np.roll(hashes, -1) * _PLACE[1])
@@ -145,12 +169,14 @@ def _frequent_words(docs: DataFrame, min_count: int) -> DataFrame:
 def _frequent_pairs(docs: DataFrame, words, min_count: int) -> DataFrame:
     """Hashes of pairs of frequent words in one piece that occur at least ``min_count`` times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _ in _blocks(batches):
-            frequent = _passes(words.value, block.hashes)
-            both = block.follows() & frequent & np.roll(frequent, -1)
-            pairs, n = np.unique(_pair_hashes(block.hashes)[both], return_counts=True)
+        for pairs, n in _added_up(begun(block) for block, _ in _blocks(batches)):
             yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
 
+    def begun(block: Words) -> list[np.ndarray]:
+        frequent = _passes(words.value, block.hashes)
+        both = block.follows() & frequent & np.roll(frequent, -1)
+        return list(np.unique(_pair_hashes(block.hashes)[both], return_counts=True))
+
     counts = docs.mapInArrow(count, "pair long, n long")
     return counts.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
@@ -161,17 +187,20 @@ def _pointers(docs: DataFrame, pairs) -> DataFrame:
     A pointer ends, with zeros, where its piece does or where two words are no frequent pair.
     """
     def point(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _ in _blocks(batches):
-            begins = block.follows() & _passes(pairs.value, _pair_hashes(block.hashes))
-            at = np.flatnonzero(begins)
-            padded = np.concatenate((block.hashes, np.zeros(MAX_WORDS, np.uint64)))
-            begins = np.concatenate((begins, np.zeros(MAX_WORDS, bool)))
-            ahead, going = [padded[at]], np.ones(len(at), bool)
-            for i in range(1, MAX_WORDS):
-                going = going & begins[at + i - 1]
-                ahead.append(np.where(going, padded[at + i], np.uint64(0)))
-            _, first, n = np.unique(sum(w * p for w, p in zip(ahead, _PLACE)), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(w[first].view(np.int64)) for w in ahead] + [pa.array(n)], [*_WORDS, "n"])
+        for _, *ahead, n in _added_up(begun(block) for block, _ in _blocks(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(w.view(np.int64)) for w in ahead] + [pa.array(n)], [*_WORDS, "n"])
+
+    def begun(block: Words) -> list[np.ndarray]:
+        begins = block.follows() & _passes(pairs.value, _pair_hashes(block.hashes))
+        at = np.flatnonzero(begins)
+        padded = np.concatenate((block.hashes, np.zeros(MAX_WORDS, np.uint64)))
+        begins = np.concatenate((begins, np.zeros(MAX_WORDS, bool)))
+        ahead, going = [padded[at]], np.ones(len(at), bool)
+        for i in range(1, MAX_WORDS):
+            going = going & begins[at + i - 1]
+            ahead.append(np.where(going, padded[at + i], np.uint64(0)))
+        keys, first, n = np.unique(sum(w * p for w, p in zip(ahead, _PLACE)), return_index=True, return_counts=True)
+        return [keys, *(w[first] for w in ahead), n]
 
     return docs.mapInArrow(point, ", ".join(f"{w} long" for w in _WORDS) + ", n long")
 
