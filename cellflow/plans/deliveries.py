@@ -79,7 +79,8 @@ def number_stretches(records: DataFrame, max_kmh: float = 200.0, max_span_s: int
     """Located records with the number of their ``stretch`` (0, 1, ... per subscriber).
 
     ``fresh`` marks new records. Stretches have no influence on each other, and
-    none ends next to a new record.
+    none ends next to a new record. ``records`` and each ordered step are read
+    several times, so what they read is written once.
     """
     n = seq.with_neighbours(seq.assign_buckets(records), ["cell_id", "lon", "lat", "fresh"])
     fast_in = cleaning.too_fast(haversine_m("prev_lon", "prev_lat", "lon", "lat"), micros_between("prev_ts", "ts"), max_kmh)
@@ -87,12 +88,12 @@ def number_stretches(records: DataFrame, max_kmh: float = 200.0, max_span_s: int
     bounce = ((F.col("prev_cell_id") == F.col("next_cell_id")) & (F.col("prev_cell_id") != F.col("cell_id"))
               & (micros_between("prev_ts", "next_ts") <= F.lit(int(max_span_s) * US_PER_S)))
     old = ~F.col("fresh") & ~F.col("prev_fresh") & ~F.col("next_fresh")
-    steady = n.withColumn("_steady", F.coalesce(old & ~fast_in & ~fast_out & ~bounce, F.lit(False))).select(
-        *records.columns, seq.BUCKET, "_steady")
+    steady = materialize(n.withColumn("_steady", F.coalesce(old & ~fast_in & ~fast_out & ~bounce, F.lit(False))).select(
+        *records.columns, seq.BUCKET, "_steady"))
     m = seq.with_neighbours(steady, ["cell_id", "_steady"], nxt=False)
     apart = (F.col("prev_cell_id") != F.col("cell_id")) | (micros_between("prev_ts", "ts") > F.lit(int(max_gap_s) * US_PER_S))
     begins = F.col("_steady") & F.col("prev__steady") & (F.col("prev_ts") < F.col("ts")) & apart
-    flagged = m.withColumn("_begins", F.coalesce(begins, F.lit(False)).cast("bigint"))
+    flagged = materialize(m.withColumn("_begins", F.coalesce(begins, F.lit(False)).cast("bigint")))
     return seq.with_running_sum(flagged, "_begins", "stretch").select(*records.columns, "stretch")
 
 
@@ -116,7 +117,7 @@ def _touched_stretches(stored: DataFrame | None, fresh: DataFrame, cell_dim: Dat
             else:
                 near = near.join(reach, "subscriber_id", "left_semi")
             rows = rows.unionByName(near.select(*RECORD_COLUMNS, F.lit(False).alias("fresh")))
-        located = cleaning.locate(cleaning.deduplicate(rows), cell_dim)
+        located = materialize(cleaning.locate(cleaning.deduplicate(rows), cell_dim))
         numbered = materialize(number_stretches(located))
         hit = numbered.groupBy("subscriber_id", "stretch").agg(F.max("fresh").alias("hit")).where("hit").drop("hit")
         ends = numbered.groupBy("subscriber_id").agg(F.max("stretch").alias("_end"))
