@@ -512,14 +512,14 @@ def unknown_cell_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stays_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Stays kept current over deliveries of one week each, in order of arrival."""
+    """Stays kept current over deliveries of two weeks each, in order of arrival."""
     from cellflow.plans.deliveries import apply_delivery, read_stays
     from cellflow.session import scratch_path
     i = Inputs(spark, folder)
     base = scratch_path(spark, "deliveries")
-    week = F.to_date(F.date_trunc("week", "received_ts"))
-    for (start,) in i.signals.select(week.alias("week")).distinct().orderBy("week").collect():
-        apply_delivery(spark, i.signals.where(week == F.lit(start)), i.cell_dim, f"{base}/records", f"{base}/stays")
+    fortnight = F.floor(F.unix_date(F.to_date("received_ts")) / 14)
+    for (number,) in i.signals.select(fortnight.alias("n")).distinct().orderBy("n").collect():
+        apply_delivery(spark, i.signals.where(fortnight == number), i.cell_dim, f"{base}/records", f"{base}/stays")
     return read_stays(spark, f"{base}/stays")
 
 
@@ -548,3 +548,10 @@ def private_od_matrix(spark: SparkSession, folder: str) -> DataFrame:
     from cellflow.session import scratch_path
     i = Inputs(spark, folder)
     return jobs.private_od_matrix(spark, i.trips, i.zones, scratch_path(spark, "private-od"))
+
+
+def live_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber's visits to cells, published from the record stream as they end."""
+    from cellflow.streaming import visits
+    run = _StreamRun(spark, folder)
+    return visits.live_visits(spark, run.signals_path, run.inputs.cell_dim, *run.sink("visits"))

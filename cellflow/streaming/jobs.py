@@ -30,6 +30,8 @@ from cellflow.sources.sinks import write_by_date
 
 EVENT_TIME = "_et"
 CLEAN_COLUMNS = schemas.LOCATED_COLUMNS
+# How long after its event time a record may arrive.
+MAX_LAG_S = 600
 
 
 def file_stream_path(path: str) -> str:
@@ -56,22 +58,30 @@ def _wall(instant) -> F.Column:
     return from_epoch_us(F.unix_micros(instant))
 
 
-def clean_stream(stream: DataFrame, cell_dim: DataFrame, max_lag_s: int = 600, delay: str = "1 hour") -> DataFrame:
-    """Validated, on-time, deduplicated and located records of a stream.
+def is_ahead() -> F.Column:
+    """Whether a record is dated after its own arrival, as no right clock can do."""
+    return micros_between("received_ts", "ts") > F.lit(MAX_LAG_S * US_PER_S)
 
-    The first arrival of each (subscriber, time, cell) survives. Dedup state is
-    dropped once the watermark (event time ``delay`` behind the latest seen)
-    passes, which is safe because accepted records are at most ``max_lag_s``
-    behind their arrival.
+
+def clean_stream(stream: DataFrame, cell_dim: DataFrame, max_lag_s: int = MAX_LAG_S, delay: str = "1 hour") -> DataFrame:
+    """Validated, on-time, deduplicated and located records of a stream, with their ``received_ts``.
+
+    The first arrival of each (subscriber, time, cell) survives. The stream's
+    clock is the earlier of event time and arrival, so a record dated far in the
+    future does not make on-time records count as late. A key is forgotten
+    ``delay`` after the clock has passed it. That is safe because accepted records
+    are at most ``max_lag_s`` behind their arrival; only a record dated in the
+    future could come through twice, if it is logged again after ``delay``.
     """
     on_time = stream.where(
         F.col("subscriber_id").isNotNull() & F.col("ts").isNotNull() & F.col("cell_id").isNotNull()
         & (micros_between("ts", "received_ts") <= F.lit(int(max_lag_s) * US_PER_S))
     )
-    timed = with_event_time(on_time).withWatermark(EVENT_TIME, delay)
-    unique = timed.dropDuplicates(["subscriber_id", "ts", "cell_id", EVENT_TIME])
+    clock = F.least(epoch_us("ts"), epoch_us("received_ts"))
+    timed = on_time.withColumn(EVENT_TIME, F.timestamp_micros(clock)).withWatermark(EVENT_TIME, delay)
+    unique = timed.dropDuplicatesWithinWatermark(["subscriber_id", "ts", "cell_id"])
     dim = broadcast_if_small(cell_dim.select("cell_id", "lon", "lat", "zone_id"))
-    return unique.join(dim, "cell_id").select(*CLEAN_COLUMNS)
+    return unique.join(dim, "cell_id").select(*CLEAN_COLUMNS, "received_ts")
 
 
 def run_to_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append") -> None:
@@ -132,15 +142,23 @@ def windowed_counts(spark: SparkSession, clean_path: str, out_path: str, checkpo
     The stream emits each window once final. At the end of a finite input the
     windows the watermark has not closed yet are computed from the same clean
     table in batch and added, so the result covers every window exactly once.
+    Records dated in the future would close windows too early. The stream leaves
+    them out, and the few windows that hold any are counted in batch as well.
     """
-    stream = read_clean_stream(spark, clean_path).where(F.col(key).isNotNull()).withWatermark(EVENT_TIME, delay)
+    stream = read_clean_stream(spark, clean_path).where(F.col(key).isNotNull() & ~is_ahead()).withWatermark(EVENT_TIME, delay)
     run_to_table(_window_agg(stream, key, window, slide, exact), out_path, checkpoint)
     closed = spark.read.parquet(out_path)
     last = _last_value(closed, "window_end")
-    batch = with_event_time(spark.read.parquet(clean_path)).where(F.col(key).isNotNull())
+    rows = with_event_time(spark.read.parquet(clean_path)).where(F.col(key).isNotNull())
+    batch = rows
     if last is not None:  # windows that are still open hold no older records
         batch = batch.where(F.col("ts") >= F.lit(last).cast("timestamp_ntz") - F.expr(f"INTERVAL {window}"))
-    return closed.unionByName(_after(_window_agg(batch, key, window, slide, exact), "window_end", last))
+    out = closed.unionByName(_after(_window_agg(batch, key, window, slide, exact), "window_end", last))
+    ahead = _window_agg(rows.where(is_ahead()), key, window, slide, exact).select("window_start", key)
+    if last is None or ahead.isEmpty():
+        return out
+    again = _window_agg(rows, key, window, slide, exact).join(ahead, ["window_start", key], "left_semi")
+    return out.join(ahead, ["window_start", key], "left_anti").select(*out.columns).unionByName(again)
 
 
 def cell_sessions(spark: SparkSession, clean_path: str, out_path: str, checkpoint: str,
@@ -164,11 +182,18 @@ def cell_sessions(spark: SparkSession, clean_path: str, out_path: str, checkpoin
         end = F.timestamp_add("SECOND", F.lit(int(gap_s)), F.col("_last"))
         return out.select("subscriber_id", "cell_id", "session_start", end.alias("session_end"), "n_records")
 
-    stream = read_clean_stream(spark, clean_path).withWatermark(EVENT_TIME, delay)
+    stream = read_clean_stream(spark, clean_path).where(~is_ahead()).withWatermark(EVENT_TIME, delay)
     run_to_table(sessions(stream), out_path, checkpoint)
     closed = spark.read.parquet(out_path)
-    tail = sessions(with_event_time(spark.read.parquet(clean_path)))
-    return closed.unionByName(_after(tail, "session_end", _last_value(closed, "session_end")))
+    rows = with_event_time(spark.read.parquet(clean_path))
+    whole = sessions(rows)
+    out = closed.unionByName(_after(whole, "session_end", _last_value(closed, "session_end")))
+    # The stream leaves out records dated in the future; where there are any, all sessions are counted in batch.
+    ahead = rows.where(is_ahead()).select("subscriber_id", "cell_id").distinct()
+    if ahead.isEmpty():
+        return out
+    key = ["subscriber_id", "cell_id"]
+    return out.join(ahead, key, "left_anti").select(*out.columns).unionByName(whole.join(ahead, key, "left_semi"))
 
 
 LAST_SEEN_COLUMNS = ["subscriber_id", "ts", "cell_id", "zone_id", "record_id"]
