@@ -103,14 +103,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
     ``tokenizer`` is the JSON text of a tokenizer that drops white space. Null
     texts are empty and hold only the end id. Rows without an id come first;
-    rows of one id follow each other, ordered by text. An empty table gives an
-    empty dataset. Other columns are ignored.
+    rows of one id follow each other, ordered by their ids. An empty table gives
+    an empty dataset. Other columns are ignored. Texts are encoded where they are
+    read, so that only ids, in two bytes each where they fit, are sent on.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shared.value)
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                some = batch.slice(i, 256)
+                coded = [np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
+                         for ids in encoder.encode([t or "" for t in some[text_col].to_pylist()])]
+                wide = [bool(ids.max() >= 1 << 16) for ids in coded]
+                packed = [ids.astype("<u4" if w else "<u2").tobytes() for ids, w in zip(coded, wide)]
+                yield pa.RecordBatch.from_arrays([some[id_col], some["_key"], some["_range"], pa.array(wide), pa.array(packed, pa.binary())],
+                                                 [id_col, "_key", "_range", "wide", "ids"])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task's chunks are one shard, named by its first range; later shards hold higher ids.
         shard, chunk, first = None, 0, 0
         keys: list[int | None] = []
@@ -128,21 +139,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
         size = 0
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                some = batch.slice(i, 256)
-                shard = some["_range"][0].as_py() if shard is None else shard
-                coded = encoder.encode([t or "" for t in some[text_col].to_pylist()])
-                for key, ids in zip(some[id_col].to_pylist(), coded):
-                    keys.append(key)
-                    parts.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= CHUNK_IDS:
-                        yield flush()
-                        size = 0
+            shard = batch["_range"][0].as_py() if shard is None and len(batch) else shard
+            for key, wide, packed in zip(*(batch[c].to_pylist() for c in (id_col, "wide", "ids"))):
+                keys.append(key)
+                parts.append(packed if wide else np.frombuffer(packed, "<u2").astype("<u4").tobytes())
+                size += len(parts[-1]) // 4
+                if size >= CHUNK_IDS:
+                    yield flush()
+                    size = 0
         if keys:
             yield flush()
 
-    in_order(docs, id_col, [id_col, text_col]).mapInArrow(encode, _COLUMNS).write.option("compression", "none").parquet(path)
+    key = dict(docs.dtypes)[id_col]
+    coded = in_order(docs, id_col, [id_col, text_col], before_shuffle=lambda rows: rows.mapInArrow(
+        encode, f"{id_col} {key}, _key long, _range int, wide boolean, ids binary"))
+    coded.mapInArrow(write, _COLUMNS).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
