@@ -106,7 +106,10 @@ def block_tree() -> Tree:
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]|"[^"]*+"|'[^']*+')*+)>""")
 _BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>?")
 _MARKS = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN = re.compile(r"(?i)(?:^|\s)hidden(?:\s|=|/|$)")
+# A class name such as "has-sidebar" tells what a part stands beside, not what it is.
+_BESIDE = re.compile(r"(?i)\b(?:has|have|with|without|no|not)[-_][\w-]+")
 
 
 @dataclass
@@ -121,9 +124,9 @@ class Block:
 def _encloses(tag: str, attributes: str, outer: tuple[int, int]) -> tuple[int, int]:
     """Whether a new container is aside from the main text, and whether it is in an article."""
     aside, article = outer
-    marks = {w for m in _MARKS.findall(attributes) for w in re.split("[^a-z]+", m.lower())} if attributes else set()
+    marks = {w for m in _MARKS.findall(attributes) for w in re.split("[^a-z]+", _BESIDE.sub(" ", m.lower()))} if attributes else set()
     aside = aside or tag in ASIDE_TAGS or (tag == "header" and not article)
-    aside = aside or (tag not in MAIN_TAGS and not ASIDE_WORDS.isdisjoint(marks)) or bool(_HIDDEN.search(attributes))
+    aside = aside or (tag not in MAIN_TAGS and not ASIDE_WORDS.isdisjoint(marks)) or bool(_HIDDEN.search(_QUOTED.sub('""', attributes)))
     return int(aside), int(article or tag in MAIN_TAGS)
 
 

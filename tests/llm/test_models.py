@@ -104,6 +104,13 @@ def test_tree_learns_its_examples():
     assert all(block_tree().decide(row[:-1]) == row[-1] for row in EXAMPLES)
 
 
+def test_articles_beside_a_sidebar_or_with_telling_titles():
+    body = "<p>" + "word " * 30 + "</p>"
+    whole = ("word " * 30).strip()
+    assert main_text(f'<div class="layout has-sidebar"><article>{body}</article><div class="sidebar">{body}</div></div>') == whole
+    assert main_text(f'<article title="the hidden story">{body}</article><div hidden>{body}</div>') == whole
+
+
 def test_main_text_of_pages(spark):
     # Invented pages.
     page = """<title>T</title><header>Site</header><nav><a href=/>Home</a></nav><div class="cookie-notice">We use</div>
