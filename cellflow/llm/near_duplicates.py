@@ -26,6 +26,7 @@ How it stays distributed:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..operators.network import connected_components
-from ..session import materialize
+from ..session import materialize, scratch_path
 from .hashing import BLOCK_BYTES, mix, powers, slices, text_shingles
 
 THRESHOLD = 0.8
@@ -196,6 +197,13 @@ def _signatures(docs: DataFrame, shared, bands: int, rows: int) -> DataFrame:
     return docs.select("_id", "_copy", "_text").mapInArrow(sign, "_id long, _copy binary, bands array<long>")
 
 
+def _write_by_id(texts: DataFrame, name: str) -> None:
+    """Store the texts in buckets of ids, so that only the pairs move when the two are joined, not all texts."""
+    n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (texts.repartition(n, "_id").write.bucketBy(n, "_id").sortBy("_id")
+     .option("path", scratch_path(texts.sparkSession, "texts")).saveAsTable(name, format="parquet"))
+
+
 def _links(pairs: DataFrame, texts: DataFrame, shared, threshold: float) -> DataFrame:
     """The pairs whose weighted Jaccard similarity reaches the threshold, from the whole texts."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,9 +257,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = materialize(buckets.join(crowded, "band"))
     # A document that shares well-filled bands most often is the likeliest original of its copies.
     members = materialize(members.join(members.groupBy("_id").agg(F.sum("n").alias("score")), "_id"))
-    texts = materialize(source.select("_id", "_text").join(members.select("_id").distinct(), "_id", "left_semi"))
-
-    label, links = _classes(members, texts, shared, threshold)
+    name = f"texts_{uuid.uuid4().hex}"
+    _write_by_id(source.select("_id", "_text").join(members.select("_id").distinct(), "_id", "left_semi"), name)
+    try:
+        label, links = _classes(members, spark.table(name), shared, threshold)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     degree = (links.select(F.explode(F.array("a", "b")).alias("_first")).groupBy("_first")
               .agg(F.count(F.lit(1)).alias("n_links")))
     classes = (copies.join(label.withColumnsRenamed({"_id": "_first", "class": "_class"}), "_first", "left")
