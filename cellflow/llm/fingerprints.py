@@ -2,9 +2,9 @@
 
 A text's sketch holds the hashes of its eight-character shingles that lie below
 a fixed fraction of the hash range. Any two sketches can be compared or merged,
-however unequal the texts, because both kept the same part of the range. Short
-texts keep a larger part, noted in the sketch; a comparison uses the smaller of
-the two parts.
+however unequal the texts, because both kept the same part of the range. Texts
+with few different shingles, short or repetitive ones, keep a larger part, noted
+in the sketch; a comparison uses the smaller of the two parts.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from .hashing import mix, powers
 from .ordering import in_order
 
 SHINGLE_CHARS = 8
-# (largest number of shingles, halvings of the hash range): every text keeps at
-# least the hashes in the lowest 1/16 of the range.
-PARTS = ((64, 0), (1024, 2), (None, 4))
+# (halvings of the hash range, most hashes kept there): with more, the next part
+# applies. Every text keeps at least the hashes in the lowest 1/16 of the range.
+PARTS = ((0, 64), (2, 256), (4, None))
 BLOCK_CHARS = 1 << 20
 
 _PLACES = mix(powers(np.uint64(0x9E3779B97F4A7C15), SHINGLE_CHARS)) | np.uint64(1)
@@ -38,8 +38,7 @@ class Sketch:
     @classmethod
     def of(cls, text: str) -> Sketch:
         n = max(len(text) - SHINGLE_CHARS + 1, 1 if text else 0)
-        halvings = next(h for most, h in PARTS if most is None or n <= most)
-        kept = []
+        sketch, part = cls(np.zeros(0, np.uint32), PARTS[0][0]), 0
         for i in range(0, n, BLOCK_CHARS):
             block = text[i: i + BLOCK_CHARS + SHINGLE_CHARS - 1]
             points = np.frombuffer(block.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -50,8 +49,13 @@ class Sketch:
             for j in range(1, SHINGLE_CHARS):
                 run += points[j: j + m] * _PLACES[j]
             values = mix(run) >> np.uint64(32)
-            kept.append(values[values < (1 << 32) >> halvings].astype(np.uint32))
-        return cls(np.unique(np.concatenate(kept)) if kept else np.zeros(0, np.uint32), halvings)
+            found = values[values < (1 << 32) >> sketch.halvings].astype(np.uint32)
+            sketch.values = np.union1d(sketch.values, found)
+            # A smaller part must still hold a hash, so only a text without characters has an empty sketch.
+            while PARTS[part][1] and len(sketch.values) > PARTS[part][1] and len(sketch.down_to(PARTS[part + 1][0])):
+                part += 1
+                sketch = cls(sketch.down_to(PARTS[part][0]), PARTS[part][0])
+        return sketch
 
     @classmethod
     def parse(cls, fingerprint: str) -> Sketch:
@@ -72,7 +76,7 @@ class Sketch:
     def compare(self, other: Sketch) -> tuple[float, float]:
         """Estimated likeness (shared over all shingles) and the share of this text found in the other.
 
-        Equal sketches are wholly alike, also two empty ones. Where the common
+        Equal sketches are wholly alike, also those of two empty texts. Where the common
         part of the range holds no hash of a text, nothing shared is known: 0.
         """
         if self.halvings == other.halvings and np.array_equal(self.values, other.values):

@@ -47,6 +47,14 @@ def test_sketch_estimates_containment_of_unequal_texts():
     assert small.merge(large).compare(large) == (1.0, 1.0)
 
 
+def test_repetitive_texts_are_alike_only_if_they_share_shingles():
+    letters = [Sketch.of(c * 3_000) for c in "abcdefghijklmnopqrstuvwxyz"]
+    assert all(len(s.values) == 1 for s in letters)
+    assert {a.compare(b)[0] for a in letters for b in letters if a is not b} == {0.0}
+    assert Sketch.of("a" * 3_000).compare(Sketch.of("a" * 5_000)) == (1.0, 1.0)
+    assert Sketch.of("").compare(Sketch.of("")) == (1.0, 1.0)
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_lines_stay_in_their_first_document(spark, batches):
     rng = random.Random(5)
