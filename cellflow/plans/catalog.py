@@ -555,3 +555,15 @@ def live_visits(spark: SparkSession, folder: str) -> DataFrame:
     from cellflow.streaming import visits
     run = _StreamRun(spark, folder)
     return visits.live_visits(spark, run.signals_path, run.inputs.cell_dim, *run.sink("visits"))
+
+
+def cell_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours at which a cell's share of the traffic changed for good."""
+    from cellflow.operators import rhythm
+    return rhythm.cell_level_shifts(rhythm.cell_hours(Inputs(spark, folder).located))
+
+
+def cell_land_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells sorted into kinds of area, such as homes, offices and leisure, by their weekly rhythm."""
+    from cellflow.operators import rhythm
+    return rhythm.cell_land_use(rhythm.cell_hours(Inputs(spark, folder).located))
