@@ -1,4 +1,4 @@
-"""Iterative measures on the zone-to-zone flow matrix: PageRank and IPF expansion.
+"""Iterative measures on the zone-to-zone flow matrix: PageRank, IPF expansion and shortest routes.
 
 Both iterate joins and aggregations over the matrix, whose size is bounded by
 the number of zone pairs. Intermediate results are written every few rounds so
@@ -130,3 +130,31 @@ def od_expansion_ipf(od: DataFrame, zones: DataFrame, tol: float = 1e-9, check_e
         "origin_zone", "dest_zone", "n_trips",
         (F.col("_x") * F.coalesce("_a", F.lit(0.0)) * F.coalesce("_b", F.lit(0.0))).alias("trips_expanded"),
     )
+
+
+def zone_reachability(durations: DataFrame, min_trips: int = 5) -> DataFrame:
+    """Shortest observed travel time between all zones: ``origin_zone, dest_zone, travel_s, n_legs``.
+
+    A leg is a pair of zones with at least ``min_trips`` trips and takes their
+    median time. Routes chain legs, changing costs nothing; among equally fast
+    routes the one with the fewest legs counts. Pairs that no route connects
+    have no row. Each round adds one leg, only to the routes that the round
+    before found or improved, until none is; the table never passes one row per
+    pair of zones.
+    """
+    legs = materialize(durations.where((F.col("n_trips") >= min_trips) & (F.col("origin_zone") != F.col("dest_zone")))
+                       .select(F.col("origin_zone").alias("_via"), F.col("dest_zone").alias("_to"), "median_s"))
+    routes = materialize(legs.select(
+        F.col("_via").alias("origin_zone"), F.col("_to").alias("dest_zone"),
+        F.struct(F.col("median_s").alias("travel_s"), F.lit(1).alias("n_legs")).alias("route"), F.lit(True).alias("_new")))
+    while not routes.where("_new").isEmpty():
+        longer = (routes.where("_new").join(legs, F.col("dest_zone") == F.col("_via")).where("origin_zone != _to")
+                  .select("origin_zone", F.col("_to").alias("dest_zone"),
+                          F.struct((F.col("route.travel_s") + F.col("median_s")).alias("travel_s"),
+                                   (F.col("route.n_legs") + 1).alias("n_legs")).alias("route"), F.lit(None).alias("_known")))
+        known = routes.select("origin_zone", "dest_zone", "route", F.col("route").alias("_known"))
+        routes = materialize(
+            known.unionByName(longer).groupBy("origin_zone", "dest_zone")
+            .agg(F.min("route").alias("route"), F.min("_known").alias("_known"))
+            .select("origin_zone", "dest_zone", "route", (F.col("_known").isNull() | (F.col("route") < F.col("_known"))).alias("_new")))
+    return routes.select("origin_zone", "dest_zone", "route.travel_s", "route.n_legs")

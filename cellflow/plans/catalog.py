@@ -567,3 +567,9 @@ def cell_land_use(spark: SparkSession, folder: str) -> DataFrame:
     """Cells sorted into kinds of area, such as homes, offices and leisure, by their weekly rhythm."""
     from cellflow.operators import rhythm
     return rhythm.cell_land_use(rhythm.cell_hours(Inputs(spark, folder).located))
+
+
+def zone_reachability(spark: SparkSession, folder: str) -> DataFrame:
+    """Shortest observed travel time between all zones, also those without trips of their own."""
+    from cellflow.operators import flows
+    return flows.zone_reachability(trip_duration_by_od(spark, folder))

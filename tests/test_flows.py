@@ -1,10 +1,11 @@
 """Iterative measures on small networks with known answers."""
 
+import random
 import warnings
 
 import pytest
 
-from cellflow.operators.flows import od_expansion_ipf
+from cellflow.operators.flows import od_expansion_ipf, zone_reachability
 from cellflow.operators.network import connected_components
 
 
@@ -36,3 +37,22 @@ def test_expansion_reports_margins_out_of_reach(spark):
     od = flows(spark, [(1, 1, 10), (1, 2, 10), (2, 1, 10)])
     with pytest.warns(RuntimeWarning, match="cannot meet its margins"):
         od_expansion_ipf(od, zones(spark, {1: 100, 2: 300})).count()
+
+
+def test_shortest_routes_equal_a_plain_search(spark):
+    """A small made-up network with one-way legs, legs of no time, rare trips and a part of its own."""
+    rng = random.Random(3)
+    rows = [(a, b, rng.randint(3, 12), rng.choice([0, 60, 120, 300, 900]))
+            for part in (range(9), range(20, 24)) for a in part for b in part if rng.random() < 0.3]
+    best = {(a, b): (s, 1) for a, b, n, s in rows if n >= 5 and a != b}
+    zones = sorted({z for pair in best for z in pair})
+    for via in zones:
+        for a in zones:
+            for b in zones:
+                if a != b and (a, via) in best and (via, b) in best:
+                    whole = tuple(x + y for x, y in zip(best[a, via], best[via, b]))
+                    best[a, b] = min(best.get((a, b), whole), whole)
+    table = spark.createDataFrame(rows, "origin_zone long, dest_zone long, n_trips long, median_s long")
+    got = {(r["origin_zone"], r["dest_zone"]): (r["travel_s"], r["n_legs"]) for r in zone_reachability(table).collect()}
+    assert got == best and max(legs for _, legs in got.values()) > 2
+    assert zone_reachability(table.limit(0)).count() == 0
