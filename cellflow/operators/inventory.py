@@ -64,7 +64,7 @@ def applied_changes(cells: DataFrame, updates: DataFrame) -> DataFrame:
     steps = steps.withColumns(values)
     steps = steps.withColumn(
         "site_id",
-        F.when(F.col("exists_after"), F.coalesce(F.col("site_id"), F.floor(F.col("cell_id") / 256).cast("bigint"))),
+        F.when(F.col("exists_after"), F.coalesce(F.col("site_id"), F.shiftright("cell_id", 8))),
     )
     return steps.drop("_exists_before", "_creation", "_generation")
 

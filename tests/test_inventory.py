@@ -44,8 +44,10 @@ def tables(spark, data_root):
     return load_table(spark, folder, "cells"), load_table(spark, folder, "cell_updates")
 
 
-def test_merge_equals_replay(tables):
-    cells, updates = tables
+@pytest.mark.parametrize("offset", [0, 2**60])
+def test_merge_equals_replay(tables, offset):
+    """Also with ids that are too large to be exact as floating-point numbers."""
+    cells, updates = (t.withColumn("cell_id", F.col("cell_id") + F.lit(offset).cast("bigint")) for t in tables)
     expected = replay([r.asDict() for r in cells.collect()], [r.asDict() for r in updates.collect()])
     got = {r["cell_id"]: r.asDict() for r in inventory.cell_inventory_merge(cells, updates).collect()}
     assert got.keys() == expected.keys()
