@@ -5,6 +5,7 @@ import warnings
 
 import pytest
 
+from cellflow.operators import network
 from cellflow.operators.flows import od_expansion_ipf, zone_reachability
 from cellflow.operators.network import connected_components
 
@@ -23,6 +24,16 @@ def test_long_chain_is_one_component(spark):
     assert labels == {i: 100 for i in range(100, 161)} | {7: 7, 8: 7}
 
 
+def test_labels_are_never_broadcast(spark, monkeypatch):
+    """They grow with the graph, so they must not pass through the driver."""
+    plans = []
+    write = network.materialize
+    monkeypatch.setattr(network, "materialize", lambda df: plans.append(df._jdf.queryExecution().toString()) or write(df))
+    labels = connected_components(spark.createDataFrame([(1, 2), (2, 3), (9, 8)], "src long, dst long"))
+    assert sorted(map(tuple, labels.collect())) == [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)]
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_expansion_meets_its_margins(spark):
     od = flows(spark, [(1, 1, 10), (1, 2, 20), (2, 1, 30), (2, 2, 40)])
     with warnings.catch_warnings():
