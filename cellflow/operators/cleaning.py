@@ -15,7 +15,6 @@ from cellflow.functions.timefn import micros_between
 from cellflow.operators import sequence as seq
 from cellflow.operators.joins import broadcast_if_small
 from cellflow.schemas import LOCATED_COLUMNS
-from cellflow.session import materialize
 
 SIGNAL_COLUMNS = ["record_id", "subscriber_id", "ts", "cell_id", "event_type", "received_ts"]
 DEDUP_KEY = ["subscriber_id", "ts", "cell_id"]
@@ -54,6 +53,15 @@ def deduplicate(signals: DataFrame, key=DEDUP_KEY, order: str = "record_id") ->
     return out.select(*[F.col(c) for c in key], "_m.*").select(*signals.columns)
 
 
+def deduplicate_in_buckets(valid: DataFrame, split_rows: int = seq.DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """The rows of :func:`deduplicate` with ``_bucket``, placed so that ordered steps need no further exchange."""
+    bucketed = seq.assign_buckets(valid, source=valid.select("subscriber_id", "ts"), split_rows=split_rows)
+    others = [c for c in valid.columns if c not in DEDUP_KEY and c != "record_id"]
+    copies = Window.partitionBy(*DEDUP_KEY, seq.BUCKET).orderBy("record_id", *others)
+    numbered = bucketed.repartition(*seq.together(bucketed)).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
 def pseudonymize(df: DataFrame, secret: str, col: str = "subscriber_id") -> DataFrame:
     """Replace ``col`` by the hex SHA-256 of ``secret:<decimal id>``; null stays null.
 
@@ -101,8 +109,7 @@ def remove_drift(located: DataFrame, max_kmh: float = 200.0) -> DataFrame:
     A record with a previous record p and a next record n is dropped when the
     steps p -> it and it -> n are both too fast while p -> n is not. Decisions
     use the original neighbours in one pass; first and last records stay.
-    ``located`` must carry ``_bucket`` (see :func:`prepare`). The result is
-    checkpointed: the ordered steps after it read it several times.
+    ``located`` must carry ``_bucket`` (see :func:`prepare`).
     """
     n = seq.with_neighbours(located, ["lon", "lat"])
     into = too_fast(haversine_m("prev_lon", "prev_lat", "lon", "lat"),
@@ -112,8 +119,7 @@ def remove_drift(located: DataFrame, max_kmh: float = 200.0) -> DataFrame:
     direct = too_fast(haversine_m("prev_lon", "prev_lat", "next_lon", "next_lat"),
                       micros_between("prev_ts", "next_ts"), max_kmh)
     spike = F.col("prev_ts").isNotNull() & F.col("next_ts").isNotNull() & into & out_of & ~direct
-    kept = n.where(~spike).select(*[c for c in located.columns if c not in (seq.FIRST, seq.LAST)])
-    return materialize(seq.mark_edges(kept))
+    return n.where(~spike).select(*located.columns)
 
 
 def suppress_ping_pong(located: DataFrame, max_span_s: int = 600) -> DataFrame:
@@ -135,31 +141,28 @@ def suppress_ping_pong(located: DataFrame, max_span_s: int = 600) -> DataFrame:
         "_settled", ~F.col("is_bounce")
     )
     carried = seq.with_carry(flagged, "_settled", ["cell_id", "lon", "lat", "zone_id"], "_at")
-    return materialize(seq.mark_edges(carried.select(
-        *[c for c in located.columns if c not in ("cell_id", "lon", "lat", "zone_id", seq.FIRST, seq.LAST)],
+    return carried.select(
+        *[c for c in located.columns if c not in ("cell_id", "lon", "lat", "zone_id")],
         F.col("_at.cell_id").alias("cell_id"),
         F.col("_at.lon").alias("lon"),
         F.col("_at.lat").alias("lat"),
         F.col("_at.zone_id").alias("zone_id"),
         F.col("cell_id").alias("orig_cell_id"),
         "is_bounce",
-    )))
+    )
 
 
 def prepare(signals: DataFrame, cell_dim: DataFrame, split_rows: int = seq.DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """Valid, deduplicated, located records with their ``_bucket`` column and bucket edges.
+    """Valid, deduplicated, located records with their ``_bucket`` column.
 
-    Records are shuffled once, by subscriber and bucket. Copies of a record share
-    its bucket, so deduplication (the same rule as :func:`deduplicate`) and the
-    edges need no further exchange. The result is written once, because the
-    ordered steps read it several times.
+    Records are shuffled once, by subscriber (and bucket, where one is cut), before
+    they get a position. Copies of a record share its bucket, so neither
+    deduplication (the same rule as :func:`deduplicate`) nor the ordered steps of the
+    cleaning chain and of visits need a further exchange. Nothing is written in
+    between: computing the chain again moves less than writing and moving its result.
     """
     valid = valid_rows(signals).select("record_id", "subscriber_id", "ts", "cell_id", "event_type")
-    bucketed = seq.assign_buckets(valid, source=valid.select("subscriber_id", "ts"), split_rows=split_rows)
-    located = locate(bucketed, cell_dim).repartition(seq.KEY, seq.BUCKET)
-    copies = Window.partitionBy(seq.KEY, seq.BUCKET, "ts", "cell_id").orderBy("record_id", "event_type")
-    unique = located.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
-    return materialize(seq.mark_edges(unique))
+    return locate(deduplicate_in_buckets(valid, split_rows), cell_dim)
 
 
 def clean_signals(signals: DataFrame, cell_dim: DataFrame, *, max_kmh: float = 200.0,

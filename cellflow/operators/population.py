@@ -197,7 +197,7 @@ def cell_load(located: DataFrame, cell_zones: DataFrame, bucket_s: int = 3600) -
 def cell_transitions(visits: DataFrame, max_gap_s: int = 3600) -> DataFrame:
     """Moves between consecutive visits at different cells within ``max_gap_s``,
     with each move's share of all moves out of its origin cell."""
-    b = visits if seq.BUCKET in visits.columns else seq.day_buckets(visits, "start_ts")
+    b = visits if seq.BUCKET in visits.columns else seq.assign_buckets(visits, ts="start_ts")
     n = seq.with_neighbours(b, ["cell_id", "start_ts"], prev=False, order=("visit_seq",))
     moves = n.where(
         F.col("next_visit_seq").isNotNull() & (F.col("next_cell_id") != F.col("cell_id"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cellflow.functions.geo import EARTH_RADIUS_M
 from cellflow.functions.timefn import US_PER_S, micros_between
 from cellflow.operators import sequence as seq
+from cellflow.session import materialize
 
 Place = tuple[float, float]
 PLACES = pa.list_(pa.struct([(name, pa.float64()) for name in ("lon", "lat", "left_lon", "left_lat")]))
@@ -146,7 +147,8 @@ def radius_stays(clean: DataFrame, radius_m: float = 500.0, min_duration_s: int
     means over the stay's records and ``n_cells`` counts its different cells.
     ``clean`` must carry ``_bucket``; the choice of buckets never changes a result.
     """
-    records = clean.select(seq.KEY, seq.BUCKET, *seq.ORDER, "cell_id", "lon", "lat")
+    # Read three times below.
+    records = materialize(clean.select(seq.KEY, seq.BUCKET, *seq.ORDER, "cell_id", "lon", "lat"))
     anchors = _first_anchors(_summaries(records, radius_m), radius_m)
     grouped = seq.with_running_sum(_with_begins(records.join(anchors, [seq.KEY, seq.BUCKET]), radius_m), "_begins", "_group")
     per_cell = grouped.groupBy(seq.KEY, "_group", "cell_id").agg(

@@ -1,25 +1,21 @@
 """Ordered per-subscriber computations that stay balanced under key skew.
 
-Window functions partitioned by subscriber alone put every record of one
-subscriber into one task. One device can produce a large share of all records,
-so the sequence operators here partition by ``(subscriber, time bucket)``
-instead and stitch bucket edges exactly:
-
-* :func:`assign_buckets` gives each record a bucket: its calendar day, or, for
-  subscriber-days with more than ``split_rows`` records, an equal slice of the
-  day (up to 1024 slices). Only those hot subscriber-days are listed, so the
-  list is bounded by ``rows / split_rows`` and is checked before broadcasting.
+Windows over all records of one subscriber put them into one task. One device
+can produce a large share of all records, so such devices are cut into buckets:
+
+* :func:`assign_buckets` leaves every subscriber with at most ``split_rows``
+  records whole. The records of all others are cut by calendar day, or into equal
+  slices of the day (up to 1024) if one of their days is larger than that. Only
+  those subscribers are listed, at most ``rows / split_rows`` of them.
 * :func:`with_neighbours` gives every record the previous and/or next record
   of its subscriber (``lag``/``lead``), across bucket edges.
 * :func:`with_carry` gives every record the latest earlier-or-same record of its
   subscriber that satisfies a condition (a running ``last(ignorenulls)``).
 * :func:`with_running_sum` gives a running sum over the subscriber's records.
 
-Each helper aggregates one small summary row per bucket (map-side combined),
-runs a window over those summaries per subscriber (bounded by the number of
-buckets, not records), and adds the edge information back as "ghost" rows that
-are shuffled with the records into their bucket, so the records are shuffled
-once per helper and never joined.
+What crosses the edges of buckets is one small row per bucket of a cut subscriber,
+joined to the records where they are. So records are shuffled once for any number
+of ordered steps in a row, as long as nothing between them is written.
 """
 
 from __future__ import annotations
@@ -31,16 +27,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellflow.functions.timefn import US_PER_DAY, epoch_us
+from cellflow.operators.joins import broadcast_if_small
+from cellflow.session import materialize
 
 KEY = "subscriber_id"
 ORDER = ("ts", "record_id")
 BUCKET = "_bucket"
-GHOST = "_ghost"
+# The bucket of subscribers that are not cut; earlier than any time.
+WHOLE = -(1 << 62)
+# Marks the bucket column of a table in which no subscriber is cut.
+UNCUT = {"uncut": True}
 
-# Records per subscriber-day above which the day is cut into slices.
+# Records per subscriber, and per bucket, above which they are cut.
 DEFAULT_SPLIT_ROWS = 500_000
-# Most hot subscriber-days that may be listed and broadcast; beyond it every
-# subscriber-day is cut into hours instead.
+# Most subscribers to cut that may be listed and broadcast; beyond it every
+# subscriber is cut into hours instead.
 MAX_HOT_KEYS = 200_000
 MAX_SLICES = 1024
 
@@ -61,22 +62,18 @@ def assign_buckets(df: DataFrame, *, key: str = KEY, ts: str = "ts",
                    max_hot: int = MAX_HOT_KEYS) -> DataFrame:
     """Add ``_bucket`` (bucket start in epoch microseconds) to every row.
 
-    ``source`` is the DataFrame counted to find hot subscriber-days; it defaults
+    ``source`` is the DataFrame counted to find subscribers to cut; it defaults
     to ``df``. Passing the raw input (a column-pruned scan) avoids computing an
     expensive ``df`` twice; its counts only need to bound those of ``df``.
     Bucket choice never changes results, only the parallelism.
     """
     src = df if source is None else source
-    day = _day_start_us(ts).alias("_day")
-    counts = (
-        src.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-        .groupBy(F.col(key), day)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(split_rows))
-    )
-    hot = counts.limit(max_hot + 1).collect()
+    per_day = src.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(
+        F.col(key), _day_start_us(ts).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    large = per_day.groupBy(key).agg(F.sum("_n").alias("_all"), F.max("_n").alias("_n")).where(F.col("_all") > F.lit(split_rows))
+    hot = large.limit(max_hot + 1).collect()
     if not hot:
-        return df.withColumn(BUCKET, _day_start_us(ts))
+        return uncut(df)
     if len(hot) > max_hot:
         return df.withColumn(BUCKET, _bucket_expr(ts, F.lit(24)))
     rows = []
@@ -84,84 +81,43 @@ def assign_buckets(df: DataFrame, *, key: str = KEY, ts: str = "ts",
         slices = 1
         while slices < MAX_SLICES and slices * split_rows < r["_n"]:
             slices *= 2
-        rows.append((r[key], r["_day"], slices))
-    key_type = df.schema[key].dataType
-    schema = T.StructType([
-        T.StructField(key, key_type),
-        T.StructField("_day", T.LongType()),
-        T.StructField("_slices", T.IntegerType()),
-    ])
+        rows.append((r[key], slices))
+    schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("_slices", T.IntegerType())])
     hot_df = df.sparkSession.createDataFrame(rows, schema)
-    joined = df.withColumn("_day", _day_start_us(ts)).join(F.broadcast(hot_df), [key, "_day"], "left")
-    return joined.withColumn(BUCKET, _bucket_expr(ts, F.coalesce(F.col("_slices"), F.lit(1)))).drop(
-        "_day", "_slices"
-    )
-
-
-def day_buckets(df: DataFrame, ts: str) -> DataFrame:
-    """Bucket rows by calendar day of ``ts`` (for tables bounded per day, e.g. stays)."""
-    return df.withColumn(BUCKET, _day_start_us(ts))
+    bucket = F.when(F.col("_slices").isNull(), F.lit(WHOLE)).otherwise(_bucket_expr(ts, F.col("_slices")))
+    return df.join(F.broadcast(hot_df), key, "left").select(*df.columns, bucket.alias(BUCKET))
 
 
-def _record_struct(order: Sequence[str], cols: Sequence[str]) -> Column:
-    names = list(dict.fromkeys([*order, *cols]))
-    return F.struct(*[F.col(c) for c in names])
+def uncut(df: DataFrame) -> DataFrame:
+    """All records of a subscriber in one bucket (for tables bounded by time, e.g. stays)."""
+    return df.withColumn(BUCKET, F.lit(WHOLE).alias(BUCKET, metadata=UNCUT))
 
 
-def _ghosts(summary: DataFrame, key: str, struct_col: str, extra: dict | None = None) -> DataFrame:
-    g = summary.where(F.col(struct_col).isNotNull()).select(
-        key, BUCKET, f"{struct_col}.*", F.lit(True).alias(GHOST)
-    )
-    for name, value in (extra or {}).items():
-        g = g.withColumn(name, value)
-    return g
+def is_uncut(df: DataFrame) -> bool:
+    return df.schema[BUCKET].metadata == UNCUT
 
 
-def _with_ghosts(df: DataFrame, ghosts: list[DataFrame]) -> DataFrame:
-    out = df.withColumn(GHOST, F.lit(False))
-    for g in ghosts:
-        out = out.unionByName(g, allowMissingColumns=True)
-    return out
+def together(df: DataFrame, key: str = KEY) -> list[str]:
+    """The columns whose equal values an ordered step needs in one task."""
+    return [key] if is_uncut(df) else [key, BUCKET]
 
 
-FIRST = "_first_in_bucket"
-LAST = "_last_in_bucket"
+def _record_struct(order: Sequence[str], cols: Sequence[str]) -> Column:
+    names = list(dict.fromkeys([*order, *cols]))
+    return F.struct(*[F.col(c) for c in names])
 
 
-def mark_edges(df: DataFrame, *, key: str = KEY, order: Sequence[str] = ORDER) -> DataFrame:
-    """Flag each bucket's first and last record.
+def _with_edges(df: DataFrame, key: str, per_bucket: list[Column], across: dict[str, Column]) -> DataFrame:
+    """Add the columns ``across``, made from one row of aggregates per bucket of a cut subscriber.
 
-    Applied right after an ordered step (same partitioning and order, so no
-    extra shuffle or sort), the flags let the next ordered step read the bucket
-    edges with a filter instead of an aggregation.
+    The rows are written before they are joined, so that a step's plan holds the
+    steps before it once.
     """
-    w = Window.partitionBy(key, BUCKET).orderBy(*order)
-    return df.withColumns({
-        FIRST: F.lag(F.lit(1)).over(w).isNull(),
-        LAST: F.lead(F.lit(1)).over(w).isNull(),
-    })
-
-
-def _edges(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], prev: bool, nxt: bool) -> DataFrame:
-    """One row per (key, bucket) with the bucket's last (``_last``) and first
-    (``_first``) record as structs."""
-    rec = _record_struct(order, cols)
-    if FIRST in df.columns and LAST in df.columns:
-        sel = [key, BUCKET]
-        sel.append(F.when(F.col(LAST), rec).alias("_last") if prev else F.lit(None).alias("_last"))
-        sel.append(F.when(F.col(FIRST), rec).alias("_first") if nxt else F.lit(None).alias("_first"))
-        cond = (F.col(LAST) if prev else F.lit(False)) | (F.col(FIRST) if nxt else F.lit(False))
-        edge_rows = df.where(cond).select(*sel)
-        return edge_rows.groupBy(key, BUCKET).agg(
-            *([F.first("_last", ignorenulls=True).alias("_last")] if prev else []),
-            *([F.first("_first", ignorenulls=True).alias("_first")] if nxt else []),
-        )
-    aggs = []
-    if prev:
-        aggs.append(F.max(rec).alias("_last"))
-    if nxt:
-        aggs.append(F.min(rec).alias("_first"))
-    return df.groupBy(key, BUCKET).agg(*aggs)
+    if is_uncut(df):
+        return df
+    rows = df.where(F.col(BUCKET) != WHOLE).groupBy(key, BUCKET).agg(*per_bucket)
+    edges = materialize(rows.select(key, BUCKET, *[c.alias(name) for name, c in across.items()]))
+    return df.join(broadcast_if_small(edges), [key, BUCKET], "left").select(*df.columns, *across)
 
 
 def with_neighbours(df: DataFrame, cols: Sequence[str], *, prev: bool = True, nxt: bool = True,
@@ -175,28 +131,21 @@ def with_neighbours(df: DataFrame, cols: Sequence[str], *, prev: bool = True, nx
     Requires ``_bucket`` (see :func:`assign_buckets`).
     """
     cols = list(dict.fromkeys([*order, *cols]))
-    wb = Window.partitionBy(key).orderBy(BUCKET)
-    summary = _edges(df, key, order, cols, prev, nxt)
-    sel = [key, BUCKET]
-    if prev:
-        sel.append(F.lag("_last").over(wb).alias("_pl"))
-    if nxt:
-        sel.append(F.lead("_first").over(wb).alias("_nf"))
-    summary = summary.select(*sel)
-    ghosts = []
-    if prev:
-        ghosts.append(_ghosts(summary, key, "_pl"))
-    if nxt:
-        ghosts.append(_ghosts(summary, key, "_nf"))
-    allrows = _with_ghosts(df, ghosts)
-    w = Window.partitionBy(key, BUCKET).orderBy(*order)
+    buckets = Window.partitionBy(key).orderBy(BUCKET)
+    rec = _record_struct(order, cols)
+    sides = [(F.lag, prev_prefix, "_before")] * prev + [(F.lead, next_prefix, "_after")] * nxt
+    edge = {"_before": F.max(rec), "_after": F.min(rec)}
+    edges = _with_edges(df, key, [edge[name].alias(name) for _, _, name in sides],
+                        {name: step(name).over(buckets) for step, _, name in sides})
+    w = Window.partitionBy(*together(df, key)).orderBy(*order)
     new_cols = {}
-    for c in cols:
-        if prev:
-            new_cols[prev_prefix + c] = F.lag(c).over(w)
-        if nxt:
-            new_cols[next_prefix + c] = F.lead(c).over(w)
-    return allrows.withColumns(new_cols).where(~F.col(GHOST)).drop(GHOST)
+    for step, prefix, name in sides:
+        for c in cols:
+            near = step(c).over(w)
+            if not is_uncut(df):
+                near = F.when(step(F.lit(1)).over(w).isNull(), F.col(f"{name}.{c}")).otherwise(near)
+            new_cols[prefix + c] = near
+    return edges.withColumns(new_cols).drop("_before", "_after")
 
 
 def with_carry(df: DataFrame, condition: str, cols: Sequence[str], out: str, *,
@@ -207,23 +156,17 @@ def with_carry(df: DataFrame, condition: str, cols: Sequence[str], out: str, *,
     Null when no such record exists. Requires ``_bucket``.
     """
     cols = list(dict.fromkeys(cols))
-    rec = _record_struct(order, cols)
-    wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        df.groupBy(key, BUCKET)
-        .agg(F.max(F.when(F.col(condition), rec)).alias("_lastok"))
-        .select(key, BUCKET, F.last("_lastok", ignorenulls=True).over(wb).alias("_carry"))
-    )
-    ghosts = _ghosts(summary, key, "_carry", {condition: F.lit(True)})
-    allrows = _with_ghosts(df, [ghosts])
+    earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max(F.when(F.col(condition), _record_struct(order, cols))).alias("_latest")
+    edges = _with_edges(df, key, [latest], {"_carry": F.last("_latest", ignorenulls=True).over(earlier)})
     w = (
-        Window.partitionBy(key, BUCKET).orderBy(*order)
+        Window.partitionBy(*together(df, key)).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    picked = F.when(F.col(condition), F.struct(*[F.col(c) for c in cols]))
-    return allrows.withColumn(out, F.last(picked, ignorenulls=True).over(w)).where(
-        ~F.col(GHOST)
-    ).drop(GHOST)
+    found = F.last(F.when(F.col(condition), F.struct(*cols)), ignorenulls=True).over(w)
+    if not is_uncut(df):
+        found = F.coalesce(found, F.when(F.col("_carry").isNotNull(), F.struct(*[F.col(f"_carry.{c}").alias(c) for c in cols])))
+    return edges.withColumn(out, found).drop("_carry")
 
 
 def with_running_sum(df: DataFrame, value: str, out: str, *, key: str = KEY,
@@ -231,17 +174,13 @@ def with_running_sum(df: DataFrame, value: str, out: str, *, key: str = KEY,
     """Add ``out``: the sum of ``value`` over the subscriber's records up to and
     including this one, in ``order``. Requires ``_bucket``.
     """
-    wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        df.groupBy(key, BUCKET)
-        .agg(F.sum(value).alias("_s"))
-        .select(key, BUCKET, F.sum("_s").over(wb).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
-    ghosts = summary.select(key, BUCKET, F.col("_offset").alias(value), F.lit(True).alias(GHOST))
-    allrows = _with_ghosts(df, [ghosts])
+    earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    edges = _with_edges(df, key, [F.sum(value).alias("_s")], {"_offset": F.sum("_s").over(earlier)})
     w = (
-        Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        Window.partitionBy(*together(df, key)).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return allrows.withColumn(out, F.sum(value).over(w)).where(~F.col(GHOST)).drop(GHOST)
+    total = F.sum(value).over(w)
+    if not is_uncut(df):
+        total = total + F.coalesce("_offset", F.lit(0))
+    return edges.withColumn(out, total).drop("_offset")

@@ -75,11 +75,10 @@ def extract_trips(stays: DataFrame, max_duration_s: int = 14400) -> DataFrame:
 
     Each stay pairs only with the subscriber's next stay; it is a trip when the
     cells differ and the next stay starts at most ``max_duration_s`` after this
-    one ends. Stays keep the bucket of their first record, or are bucketed by
-    day (a subscriber has at most a few dozen stays a day), so this is
+    one ends. A subscriber has at most a few dozen stays a day, so this is
     balanced however active the subscriber is.
     """
-    b = stays if seq.BUCKET in stays.columns else seq.day_buckets(stays, "start_ts")
+    b = stays if seq.BUCKET in stays.columns else seq.uncut(stays)
     n = seq.with_neighbours(b, ["cell_id", "lon", "lat", "zone_id", "start_ts"], prev=False,
                             order=("visit_seq",))
     gap = micros_between("end_ts", "next_start_ts")

@@ -68,3 +68,10 @@ def test_first_record_of_each_bounce_run_is_kept(spark, cell_dim):
     assert [r["is_bounce"] for r in rows] == [False, True, True, True, False]
     assert [r["orig_cell_id"] for r in rows] == [0, 1, 0, 1, 0]
     assert pp.count() == 5
+
+
+def test_the_chain_shuffles_records_once(spark, cell_dim):
+    """Cleaning and the ordered step after it read the raw records and exchange them a single time."""
+    steps = trajectory.step_metrics(cleaning.clean_signals(make(spark, [(0, 0), (1, 2), (0, 4)]), cell_dim, keep_bucket=True))
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(subscriber_id") == 1
