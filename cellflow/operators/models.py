@@ -39,7 +39,7 @@ def next_zone_predictor(stays: DataFrame, test_from: str = "2024-03-25 00:00:00"
     from cellflow.operators import sequence as seq
 
     zoned = stays.where(F.col("zone_id").isNotNull())
-    zoned = zoned if seq.BUCKET in zoned.columns else seq.day_buckets(zoned, "start_ts")
+    zoned = zoned if seq.BUCKET in zoned.columns else seq.uncut(zoned)
     n = seq.with_neighbours(zoned, ["zone_id"], nxt=False, order=("visit_seq",))
     t = n.where(F.col("prev_visit_seq").isNotNull()).select(
         "subscriber_id", F.col("prev_zone_id").alias("_a"), F.col("zone_id").alias("_b"),
@@ -120,7 +120,8 @@ def iot_device_classifier(records: DataFrame, subscribers: DataFrame) -> DataFra
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = device_features(records)
+    # One row per subscriber, read by every stage of the training and for scoring.
+    feats = materialize(device_features(records))
     cols = [c for c in feats.columns if c.startswith("f_")]
     labels = subscribers.select("subscriber_id", (F.col("segment") == "iot").cast("double").alias("label"))
     train = feats.join(labels, "subscriber_id").where(~held_out())

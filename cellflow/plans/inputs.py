@@ -67,8 +67,7 @@ class Inputs:
     @cached_property
     def deduplicated_bucketed(self) -> DataFrame:
         """Deduplicated valid records with ``_bucket`` for ordered steps."""
-        return seq.assign_buckets(self.deduplicated, source=self.valid.select("subscriber_id", "ts"),
-                                  split_rows=self.split_rows)
+        return cleaning.deduplicate_in_buckets(self.valid, self.split_rows)
 
     @cached_property
     def prepared(self) -> DataFrame:

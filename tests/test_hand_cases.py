@@ -5,6 +5,7 @@ import math
 import pytest
 
 from cellflow.operators import cleaning, trajectory, zones
+from cellflow.operators.sequence import with_neighbours
 from tests.fixtures import grid_cells, grid_zones, trajectory as make
 
 def _haversine(lon1, lat1, lon2, lat2):
@@ -75,3 +76,15 @@ def test_the_chain_shuffles_records_once(spark, cell_dim):
     steps = trajectory.step_metrics(cleaning.clean_signals(make(spark, [(0, 0), (1, 2), (0, 4)]), cell_dim, keep_bucket=True))
     plan = steps._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(subscriber_id") == 1
+
+
+def test_unique_records_are_in_place_for_ordered_steps(spark):
+    """Deduplicating and looking at neighbours exchange the records a single time, with the rows of the plain rule."""
+    signals = make(spark, [(0, 0), (0, 0), (1, 2), (0, 2), (1, 2)]).drop("received_ts")
+    unique = cleaning.deduplicate_in_buckets(signals)
+    plan = with_neighbours(unique, ["cell_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    want = sorted(map(tuple, cleaning.deduplicate(signals).collect()))
+    assert sorted(map(tuple, unique.select(*signals.columns).collect())) == want
+    cut = cleaning.deduplicate_in_buckets(signals, split_rows=1)
+    assert sorted(map(tuple, cut.select(*signals.columns).collect())) == want
