@@ -17,7 +17,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellflow.functions.geo import haversine_m
@@ -29,6 +29,8 @@ from cellflow.session import materialize
 from cellflow.sources.sinks import write_by_date
 
 RECORD_COLUMNS = ["record_id", "subscriber_id", "ts", "cell_id", "event_type"]
+# What stays depend on.
+PLACE_COLUMNS = ["record_id", "subscriber_id", "ts", "cell_id"]
 STAY_COLUMNS = [c for c in VISIT_COLUMNS if c != "visit_seq"]
 STAY_SCHEMA = ("subscriber_id long, cell_id long, lon double, lat double, zone_id long, start_ts timestamp_ntz, "
                "end_ts timestamp_ntz, duration_us long, n_records long")
@@ -78,23 +80,23 @@ def _replace_stays(spark: SparkSession, touched: DataFrame, added: DataFrame, pa
 def number_stretches(records: DataFrame, max_kmh: float = 200.0, max_span_s: int = 600, max_gap_s: int = 3600) -> DataFrame:
     """Located records with the number of their ``stretch`` (0, 1, ... per subscriber).
 
-    ``fresh`` marks new records. Stretches have no influence on each other, and
-    none ends next to a new record. ``records`` and each ordered step are read
-    several times, so what they read is written once.
+    ``fresh`` marks new records and ``final`` each subscriber's last one.
+    Stretches have no influence on each other, and none ends next to a new
+    record. ``records`` must carry ``_bucket``.
     """
-    n = seq.with_neighbours(seq.assign_buckets(records), ["cell_id", "lon", "lat", "fresh"])
+    n = seq.with_neighbours(records, ["cell_id", "lon", "lat", "fresh"])
     fast_in = cleaning.too_fast(haversine_m("prev_lon", "prev_lat", "lon", "lat"), micros_between("prev_ts", "ts"), max_kmh)
     fast_out = cleaning.too_fast(haversine_m("lon", "lat", "next_lon", "next_lat"), micros_between("ts", "next_ts"), max_kmh)
     bounce = ((F.col("prev_cell_id") == F.col("next_cell_id")) & (F.col("prev_cell_id") != F.col("cell_id"))
               & (micros_between("prev_ts", "next_ts") <= F.lit(int(max_span_s) * US_PER_S)))
     old = ~F.col("fresh") & ~F.col("prev_fresh") & ~F.col("next_fresh")
-    steady = materialize(n.withColumn("_steady", F.coalesce(old & ~fast_in & ~fast_out & ~bounce, F.lit(False))).select(
-        *records.columns, seq.BUCKET, "_steady"))
+    steady = n.withColumn("_steady", F.coalesce(old & ~fast_in & ~fast_out & ~bounce, F.lit(False))).select(
+        *records.columns, "_steady", F.col("next_ts").isNull().alias("final"))
     m = seq.with_neighbours(steady, ["cell_id", "_steady"], nxt=False)
     apart = (F.col("prev_cell_id") != F.col("cell_id")) | (micros_between("prev_ts", "ts") > F.lit(int(max_gap_s) * US_PER_S))
     begins = F.col("_steady") & F.col("prev__steady") & (F.col("prev_ts") < F.col("ts")) & apart
-    flagged = materialize(m.withColumn("_begins", F.coalesce(begins, F.lit(False)).cast("bigint")))
-    return seq.with_running_sum(flagged, "_begins", "stretch").select(*records.columns, "stretch")
+    flagged = m.withColumn("_begins", F.coalesce(begins, F.lit(False)).cast("bigint"))
+    return seq.with_running_sum(flagged, "_begins", "stretch").select(*records.columns, "stretch", "final")
 
 
 def _touched_stretches(stored: DataFrame | None, fresh: DataFrame, cell_dim: DataFrame) -> DataFrame:
@@ -104,7 +106,8 @@ def _touched_stretches(stored: DataFrame | None, fresh: DataFrame, cell_dim: Dat
     done = []
     for margin in MARGIN_DAYS:
         reach = who
-        rows = fresh.join(who.select("subscriber_id"), "subscriber_id", "left_semi").withColumn("fresh", F.lit(True))
+        new = fresh if stored is None else fresh.join(who.select("subscriber_id"), "subscriber_id", "left_semi")
+        rows = new.select(*PLACE_COLUMNS, F.lit(True).alias("fresh"))
         cut_before = cut_after = F.lit(False)
         if stored is not None:
             near = stored
@@ -116,18 +119,23 @@ def _touched_stretches(stored: DataFrame | None, fresh: DataFrame, cell_dim: Dat
                 near = near.join(reach, "subscriber_id").where(F.col("date").between(F.col("_from"), F.col("_to")))
             else:
                 near = near.join(reach, "subscriber_id", "left_semi")
-            rows = rows.unionByName(near.select(*RECORD_COLUMNS, F.lit(False).alias("fresh")))
-        located = materialize(cleaning.locate(cleaning.deduplicate(rows), cell_dim))
-        numbered = materialize(number_stretches(located))
-        hit = numbered.groupBy("subscriber_id", "stretch").agg(F.max("fresh").alias("hit")).where("hit").drop("hit")
-        ends = numbered.groupBy("subscriber_id").agg(F.max("stretch").alias("_end"))
-        unsure = materialize(hit.join(ends, "subscriber_id").join(reach, "subscriber_id").where(
-            (cut_before & (F.col("stretch") == 0)) | (cut_after & (F.col("stretch") == F.col("_end")))).select("subscriber_id").distinct())
-        done.append(numbered.join(hit, ["subscriber_id", "stretch"], "left_semi").join(unsure, "subscriber_id", "left_anti"))
+            rows = rows.unionByName(near.select(*PLACE_COLUMNS, F.lit(False).alias("fresh")))
+        numbered = number_stretches(cleaning.locate(cleaning.deduplicate_in_buckets(rows), cell_dim))
+        # Only stretches with new records are written.
+        stretch = Window.partitionBy("subscriber_id", "stretch")
+        hit = materialize(numbered.withColumns({"_hit": F.max("fresh").over(stretch), "_end": F.max("final").over(stretch)}).where(
+            "_hit").select(*PLACE_COLUMNS, "stretch", "_end"))
+        if stored is None or margin is None:
+            done.append(hit)
+            break
+        unsure = materialize(hit.join(reach, "subscriber_id").where(
+            (cut_before & (F.col("stretch") == 0)) | (cut_after & F.col("_end"))).select("subscriber_id").distinct())
         if unsure.isEmpty():
+            done.append(hit)
             break
+        done.append(hit.join(unsure, "subscriber_id", "left_anti"))
         who = who.join(unsure, "subscriber_id", "left_semi")
-    return materialize(reduce(DataFrame.unionByName, done))
+    return reduce(DataFrame.unionByName, done)
 
 
 def apply_delivery(spark: SparkSession, delivery: DataFrame, cell_dim: DataFrame, records_path: str, stays_path: str) -> DataFrame:
@@ -153,7 +161,8 @@ def apply_delivery(spark: SparkSession, delivery: DataFrame, cell_dim: DataFrame
 
     touched = _touched_stretches(stored, fresh, cell_dim)
     # Each stretch is cleaned like a subscriber of its own.
-    alone = touched.withColumn("subscriber_id", F.struct("subscriber_id", "stretch")).select(*RECORD_COLUMNS)
+    alone = touched.withColumn("subscriber_id", F.struct("subscriber_id", "stretch")).select(
+        *PLACE_COLUMNS, F.lit(None).cast("string").alias("event_type"))
     clean = cleaning.clean_signals(alone, cell_dim, keep_bucket=True)
     stays = trajectory.detect_stays(trajectory.cell_visits(clean)).withColumn("subscriber_id", F.col("subscriber_id.subscriber_id"))
     added = materialize(stays.select(*STAY_COLUMNS))

@@ -79,3 +79,11 @@ def test_nothing_usable_delivered(spark, dim):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     delivery = spark.createDataFrame([(1, None, T0, 1, "data", T0)], schemas.SIGNALS)
     assert apply_delivery(spark, delivery, dim, f"{base}/records", f"{base}/stays").count() == 0
+
+
+def test_stretches_are_numbered_in_one_shuffle(spark, dim):
+    rows = [(i, 1, T0 + dt.timedelta(minutes=30 * i), i % 9, i == 5) for i in range(9)]
+    records = spark.createDataFrame(rows, "record_id long, subscriber_id long, ts timestamp_ntz, cell_id long, fresh boolean")
+    located = cleaning.locate(cleaning.deduplicate_in_buckets(records), dim)
+    plan = deliveries.number_stretches(located)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
