@@ -1,6 +1,7 @@
 """Streaming jobs: a restart in the middle of the input gives the batch result."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -76,3 +77,15 @@ def test_zone_moves_over_several_runs_equal_one_run(spark):
         assert sorted(map(tuple, moves.collect())) == expected[min(number, 1)]
     once = jobs.live_zone_moves(spark, f"{base}/in/*", dim, f"{base}/out2", f"{base}/ck2")
     assert sorted(map(tuple, once.collect())) == expected[1]
+
+
+def test_zone_moves_of_an_hour_are_written_to_one_file(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    dim = cell_dimension(grid_cells(spark), grid_zones(spark)).cache()
+    # Forty subscribers move between different pairs of zones in the same hour.
+    rows = [(2 * who + step, who, 10 + step, cell) for who in range(40) for step, cell in enumerate((2 * (who % 3), 2 * ((who + 1 + who % 2) % 3)))]
+    deliver(spark, f"{base}/in", 0, rows)
+    moves = jobs.live_zone_moves(spark, f"{base}/in/*", dim, f"{base}/out", f"{base}/ck")
+    assert moves.count() == 6
+    for folder in glob.glob(f"{base}/out/moves/hour=*"):
+        assert len(glob.glob(f"{folder}/*.parquet")) == 1
