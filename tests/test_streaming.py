@@ -89,3 +89,16 @@ def test_zone_moves_of_an_hour_are_written_to_one_file(spark):
     assert moves.count() == 6
     for folder in glob.glob(f"{base}/out/moves/hour=*"):
         assert len(glob.glob(f"{folder}/*.parquet")) == 1
+
+
+def test_sketches_of_a_window_come_from_few_tasks(spark):
+    rows = spark.range(0, 20_000, numPartitions=16).select(
+        F.timestamp_seconds(F.lit(1_709_510_400) + F.col("id") % 3600).alias(jobs.EVENT_TIME),
+        (F.col("id") % 2).alias("zone_id"), (F.col("id") % 500).alias("subscriber_id"))
+    counts = jobs._window_agg(rows, "zone_id", "1 hour", "15 minutes", False)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    # Records move before their first sketch is made (the plan lists the last step first).
+    assert plan.rindex("REPARTITION_BY_COL") > plan.rindex("partial_approx_count_distinct")
+    whole = counts.where(F.col("window_start") == F.lit("2024-03-04 00:00:00").cast("timestamp_ntz")).collect()
+    assert sorted(r["n_records"] for r in whole) == [10_000, 10_000]
+    assert all(abs(r["n_subscribers_approx"] - 250) <= 12 for r in whole)
