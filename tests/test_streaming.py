@@ -102,3 +102,24 @@ def test_sketches_of_a_window_come_from_few_tasks(spark):
     whole = counts.where(F.col("window_start") == F.lit("2024-03-04 00:00:00").cast("timestamp_ntz")).collect()
     assert sorted(r["n_records"] for r in whole) == [10_000, 10_000]
     assert all(abs(r["n_subscribers_approx"] - 250) <= 12 for r in whole)
+
+
+def test_sessions_of_a_busy_device_are_merged_before_the_shuffle(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    dim = cell_dimension(grid_cells(spark), grid_zones(spark)).cache()
+    # Made-up records: device 1 reports every minute for five hours and once more after just under an
+    # hour; device 2 pauses for exactly an hour; device 3 is last seen three hours later.
+    busy = [(m, 1, m, 0) for m in range(300)] + [(300, 1, 358, 0)]
+    deliver(spark, f"{base}/in", 0, [*busy, (400, 2, 5, 2), (401, 2, 65, 2), (402, 3, 540, 4)])
+    jobs.run_clean(spark, f"{base}/in/*", dim, f"{base}/clean", f"{base}/ck/clean")
+    stored = spark.read.parquet(f"{base}/clean")
+    stored.repartition(2).write.parquet(f"{base}/spread")
+    result = jobs.cell_sessions(spark, f"{base}/spread", f"{base}/out", f"{base}/ck/sessions")
+    at = lambda m: T0 + dt.timedelta(minutes=m)
+    expected = [(1, 0, at(0), at(418), 301), (2, 2, at(5), at(65), 1), (2, 2, at(65), at(125), 1), (3, 4, at(540), at(600), 1)]
+    assert sorted(map(tuple, result.collect())) == expected
+    # Sessions that are open at the end are counted from the table, in two steps.
+    spark.read.parquet(f"{base}/spread").where("subscriber_id = 1").write.parquet(f"{base}/one")
+    alone = jobs.cell_sessions(spark, f"{base}/one", f"{base}/out1", f"{base}/ck/one")
+    assert list(map(tuple, alone.collect())) == expected[:1]
+    assert alone._jdf.queryExecution().analyzed().toString().count("Aggregate [") == 2
