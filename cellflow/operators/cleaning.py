@@ -56,8 +56,8 @@ def deduplicate(signals: DataFrame, key=DEDUP_KEY, order: str = "record_id") ->
 def deduplicate_in_buckets(valid: DataFrame, split_rows: int = seq.DEFAULT_SPLIT_ROWS) -> DataFrame:
     """The rows of :func:`deduplicate` with ``_bucket``, placed so that ordered steps need no further exchange."""
     bucketed = seq.assign_buckets(valid, source=valid.select("subscriber_id", "ts"), split_rows=split_rows)
-    others = [c for c in valid.columns if c not in DEDUP_KEY and c != "record_id"]
-    copies = Window.partitionBy(*DEDUP_KEY, seq.BUCKET).orderBy("record_id", *others)
+    # Rows with one record_id are equal. Ordering by nothing else lets columns that no later step reads stay behind.
+    copies = Window.partitionBy(*DEDUP_KEY, seq.BUCKET).orderBy("record_id")
     numbered = bucketed.repartition(*seq.together(bucketed)).withColumn("_copy", F.row_number().over(copies))
     return numbered.where(F.col("_copy") == 1).drop("_copy")
 
