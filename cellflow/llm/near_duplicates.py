@@ -37,6 +37,7 @@ from pyspark.sql.window import Window
 
 from ..operators.network import connected_components
 from ..session import materialize, scratch_path
+from .bitmaps import bitmap, passes
 from .hashing import BLOCK_BYTES, mix, powers, slices, text_shingles
 
 THRESHOLD = 0.8
@@ -197,6 +198,21 @@ def _signatures(docs: DataFrame, shared, bands: int, rows: int) -> DataFrame:
     return docs.select("_id", "_copy", "_text").mapInArrow(sign, "_id long, _copy binary, bands array<long>")
 
 
+def _texts_of(members: DataFrame, source: DataFrame) -> DataFrame:
+    """The texts of all ``members``, and perhaps of a few other documents: ``_id, _text``.
+
+    Tasks pick them where they read the documents, so that the other texts are never sent.
+    """
+    wanted = source.sparkSession.sparkContext.broadcast(bitmap(members, "_id"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["_id"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            yield batch.filter(pa.array(passes(wanted.value, ids)))
+
+    return source.select("_id", "_text").mapInArrow(pick, "_id long, _text string")
+
+
 def _write_by_id(texts: DataFrame, name: str) -> None:
     """Store the texts in buckets of ids, so that only the pairs move when the two are joined, not all texts."""
     n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -258,7 +274,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A document that shares well-filled bands most often is the likeliest original of its copies.
     members = materialize(members.join(members.groupBy("_id").agg(F.sum("n").alias("score")), "_id"))
     name = f"texts_{uuid.uuid4().hex}"
-    _write_by_id(source.select("_id", "_text").join(members.select("_id").distinct(), "_id", "left_semi"), name)
+    _write_by_id(_texts_of(members, source), name)
     try:
         label, links = _classes(members, spark.table(name), shared, threshold)
     finally:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import materialize
+from .bitmaps import bitmap, passes
 from .hashing import mix, word_hashes
 
 MAX_WORDS = 5
@@ -41,7 +42,6 @@ MIN_COUNT = 100
 BLOCK_BYTES = 2 << 20
 # Different rows that a task adds up before it passes them on.
 TALLY_ROWS = 1 << 20
-FILTER_BITS = 1 << 26
 # Pointers with the same leading words above which these are dealt by one more word.
 MOST_TOGETHER = 500_000
 # Smaller groups always stay together.
@@ -133,21 +133,6 @@ def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes * _PLACE[0] + np.roll(hashes, -1) * _PLACE[1])
 
 
-def _filter(frequent: DataFrame, col: str) -> np.ndarray:
-    """A bitmap with a bit set for every value of ``col``."""
-    cell = F.pmod(F.col(col), F.lit(FILTER_BITS))
-    parts = frequent.groupBy((cell / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(cell % 32768).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in parts:
-        bits[row["part"] * 4096: (row["part"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return bits
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    cell = hashes % np.uint64(FILTER_BITS)
-    return (bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _frequent_words(docs: DataFrame, min_count: int) -> DataFrame:
     """Words that occur at least ``min_count`` times: ``word_id, lang, word, n``. The empty word counts all of a language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +158,7 @@ def _frequent_pairs(docs: DataFrame, words, min_count: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
 
     def begun(block: Words) -> list[np.ndarray]:
-        frequent = _passes(words.value, block.hashes)
+        frequent = passes(words.value, block.hashes)
         both = block.follows() & frequent & np.roll(frequent, -1)
         return list(np.unique(_pair_hashes(block.hashes)[both], return_counts=True))
 
@@ -191,7 +176,7 @@ def _pointers(docs: DataFrame, pairs) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(w.view(np.int64)) for w in ahead] + [pa.array(n)], [*_WORDS, "n"])
 
     def begun(block: Words) -> list[np.ndarray]:
-        begins = block.follows() & _passes(pairs.value, _pair_hashes(block.hashes))
+        begins = block.follows() & passes(pairs.value, _pair_hashes(block.hashes))
         at = np.flatnonzero(begins)
         padded = np.concatenate((block.hashes, np.zeros(MAX_WORDS, np.uint64)))
         begins = np.concatenate((begins, np.zeros(MAX_WORDS, bool)))
@@ -309,8 +294,8 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                         F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("_lang"))
     known = materialize(_frequent_words(texts, min_count))
     words, totals = known.where("word != ''"), known.where("word = ''").select("lang", F.col("n").alias("n"))
-    word_filter = spark.sparkContext.broadcast(_filter(words, "word_id"))
-    pair_filter = spark.sparkContext.broadcast(_filter(_frequent_pairs(texts, word_filter, min_count), "pair"))
+    word_filter = spark.sparkContext.broadcast(bitmap(words, "word_id"))
+    pair_filter = spark.sparkContext.broadcast(bitmap(_frequent_pairs(texts, word_filter, min_count), "pair"))
     phrases = materialize(_phrase_counts(materialize(_pointers(texts, pair_filter)), min_count))
 
     size = F.size("words")

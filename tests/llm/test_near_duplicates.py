@@ -1,6 +1,6 @@
 import random
 
-from cellflow.llm.near_duplicates import keep_one_of_each, near_duplicates
+from cellflow.llm.near_duplicates import _texts_of, keep_one_of_each, near_duplicates
 
 from .corpus import odd_rows, sentence, table
 
@@ -69,3 +69,13 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(table(spark, [])).count() == 0
+
+
+def test_only_texts_to_compare_are_sent(spark):
+    """They are picked where documents are read, not by a join that sends every text."""
+    source = spark.createDataFrame([(i, f"text {i}") for i in (-7, 0, 1, 5, 1 << 40)], "_id long, _text string")
+    members = spark.createDataFrame([(-7, 1), (5, 1), (5, 2), (1 << 40, 3)], "_id long, band long")
+    found = _texts_of(members, source)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["_id"]: r["_text"] for r in found.collect()}.items() >= {(i, f"text {i}") for i in (-7, 5, 1 << 40)}
+    assert found.where("_id = 1").isEmpty()
