@@ -29,6 +29,8 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 # Words whose ids a Python process remembers, about 200 bytes each.
 KNOWN_WORDS = 1_000_000
+# New words given to the tokenizer together; it takes longer per word for long texts.
+WORDS_AT_ONCE = 32
 
 _SCHEMA = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()),
                      ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
@@ -76,19 +78,28 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         words = [re.split("[ \t\n\x0b\x0c\r]+", t) if self._odd_space.search(t) else t.split() for t in texts]
-        self._learn(set(itertools.chain.from_iterable(words)).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        coded = [list(map(self.known.get, w)) for w in words]
+        gaps = []
+        for w, ids in zip(words, coded):
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                gaps.append((ids, at, w[at]))
+        self._learn({word for _, _, word in gaps})
+        for ids, at, word in gaps:
+            ids[at] = self.known[word]
+        return [b"".join(ids) for ids in coded]
 
     def _learn(self, words: Iterable[str]) -> None:
         words = list(words)
-        for i in range(0, len(words), 256):
-            part = words[i: i + 256]
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = words[i: i + WORDS_AT_ONCE]
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            starts = np.concatenate(([0], np.cumsum([len(w) + 1 for w in part])))
-            ids = np.array(found.ids, "<u4")
-            cuts = np.searchsorted([o[0] for o in found.offsets], starts)
+            starts = np.cumsum([0] + [len(w) + 1 for w in part])
+            ids = np.array(found.ids, "<u4").tobytes()
+            cuts = (4 * np.searchsorted([o[0] for o in found.offsets], starts)).tolist()
             for word, a, b in zip(part, cuts, cuts[1:]):
-                self.known[word] = ids[a:b].tobytes()
+                self.known[word] = ids[a:b]
 
 
 @functools.lru_cache(maxsize=2)

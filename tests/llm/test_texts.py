@@ -14,7 +14,7 @@ from cellflow.llm.fingerprints import Sketch, compare_with_next
 from cellflow.llm.line_dedup import LineStore, document_lines, drop_repeated_lines
 from cellflow.llm.mixing import mix_sources, words
 from cellflow.llm.personal_data import BASE_KINDS, find_personal_data, find_spans
-from cellflow.llm.token_files import BLOCK_IDS, pack, read_token_files, unpack, write_token_files
+from cellflow.llm.token_files import BLOCK_IDS, WordEncoder, pack, read_token_files, unpack, write_token_files
 from cellflow.session import scratch_path
 
 from .corpus import odd_rows, sentence, table
@@ -153,3 +153,16 @@ def test_token_files_hold_what_the_tokenizer_says(spark):
         start += len(ids)
     del want["7"], got["7"]  # one id twice: two places
     assert got == want
+
+
+def test_new_words_reach_the_tokenizer_in_short_runs():
+    """Its time per word grows with the length of the text; known words are not encoded again."""
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    real, runs = encoder.tokenizer, []
+    encoder.tokenizer = type("Counting", (), {"encode": lambda _, text, **kw: runs.append(text.split()) or real.encode(text, **kw)})()
+    texts = [" ".join(f"new{i}" for i in range(200)), "new1 other new1", "", "other new199"]
+    want = [np.array(real.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == want and encoder.encode(texts[::-1]) == want[::-1]
+    assert max(map(len, runs)) <= 32 and sum(map(len, runs)) == 201
