@@ -20,7 +20,7 @@ from .personal_data import BASE_KINDS, find_personal_data, spans_text
 from .phrases import mine_phrases
 from .quality import score_quality
 from .simhash import simhash_components
-from .token_files import read_token_files, write_token_files
+from .token_files import KNOWN_WORDS, read_token_files, write_token_files
 
 END_OF_DOCUMENT = 1
 
@@ -77,10 +77,10 @@ def default_tokenizer() -> str:
         return file.read()
 
 
-def token_file_documents(docs: DataFrame) -> DataFrame:
+def token_file_documents(docs: DataFrame, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Write the token files of ``docs`` below the checkpoint folder and describe each document as read back."""
     path = scratch_path(docs.sparkSession, "token-files")
-    write_token_files(docs, path, default_tokenizer(), END_OF_DOCUMENT)
+    write_token_files(docs, path, default_tokenizer(), END_OF_DOCUMENT, known_words=known_words)
     return read_token_files(docs.sparkSession, path).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -27,8 +27,8 @@ from .ordering import in_order
 PLANES = 4
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-# Words whose ids a Python process remembers, about 200 bytes each.
-KNOWN_WORDS = 1_000_000
+# A Python process remembers the ids of about twice as many words, of up to 300 bytes each.
+KNOWN_WORDS = 500_000
 # New words given to the tokenizer together; it takes longer per word for long texts.
 WORDS_AT_ONCE = 32
 
@@ -62,33 +62,32 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across ASCII white space, so the ids
     of a text are those of its words in turn. New words are encoded together.
+    Once ``known_words`` are known they become the older words, and those older
+    still are forgotten unless they came meanwhile. So frequent words stay,
+    however many rare ones there are.
     """
 
     # White space that str.split() takes for a separator, beyond the six ASCII characters.
     _odd_space = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, known_words: int = KNOWN_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.known_words = known_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.known) > self.known_words:
+            self.known, self.older = {}, self.known
         words = [re.split("[ \t\n\x0b\x0c\r]+", t) if self._odd_space.search(t) else t.split() for t in texts]
-        coded = [list(map(self.known.get, w)) for w in words]
-        gaps = []
-        for w, ids in zip(words, coded):
-            at = -1
-            for _ in range(ids.count(None)):
-                at = ids.index(None, at + 1)
-                gaps.append((ids, at, w[at]))
-        self._learn({word for _, _, word in gaps})
-        for ids, at, word in gaps:
-            ids[at] = self.known[word]
-        return [b"".join(ids) for ids in coded]
+        new = set(itertools.chain.from_iterable(words)).difference(self.known)
+        again = {word: self.older[word] for word in new if word in self.older}
+        self.known.update(again)
+        self._learn(new.difference(again))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
     def _learn(self, words: Iterable[str]) -> None:
         words = list(words)
@@ -102,14 +101,14 @@ class WordEncoder:
                 self.known[word] = ids[a:b]
 
 
-@functools.lru_cache(maxsize=2)
-def word_encoder(tokenizer: str) -> WordEncoder:
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer: str, known_words: int) -> WordEncoder:
     """One encoder per Python process, so that later tasks find its words."""
-    return WordEncoder(tokenizer)
+    return WordEncoder(tokenizer, known_words)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text") -> None:
+                      text_col: str = "text", known_words: int = KNOWN_WORDS) -> None:
     """Encode every text, append ``end_id`` and write the chunks to ``path``.
 
     ``tokenizer`` is the JSON text of a tokenizer that drops white space. Null
@@ -117,11 +116,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     rows of one id follow each other, ordered by their ids. An empty table gives
     an empty dataset. Other columns are ignored. Texts are encoded where they are
     read, so that only ids, in two bytes each where they fit, are sent on.
+
+    Python processes keep up to about twice ``known_words`` words for later tasks.
+    Fewer take less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(shared.value)
+        encoder = word_encoder(shared.value, known_words)
         for batch in batches:
             for i in range(0, len(batch), 256):
                 some = batch.slice(i, 256)

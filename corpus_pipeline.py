@@ -17,6 +17,9 @@ from cellflow.llm.queries import token_file_documents
 from cellflow.session import materialize
 from cellflow.sources.tables import load_table
 
+# Python processes go on to other stages with the words they remember, so they keep only frequent ones.
+KNOWN_WORDS = 100_000
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model accepts."""
@@ -40,7 +43,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token files of the corpus; one row per document as read back from them."""
-    return token_file_documents(docs)
+    return token_file_documents(docs, KNOWN_WORDS)
 
 
 STAGES = [

@@ -166,3 +166,16 @@ def test_new_words_reach_the_tokenizer_in_short_runs():
     want = [np.array(real.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert encoder.encode(texts) == want and encoder.encode(texts[::-1]) == want[::-1]
     assert max(map(len, runs)) <= 32 and sum(map(len, runs)) == 201
+
+
+def test_encoder_forgets_rare_words_and_keeps_frequent_ones():
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), known_words=50)
+    real, seen = encoder.tokenizer, []
+    encoder.tokenizer = type("Counting", (), {"encode": lambda _, text, **kw: seen.extend(text.split()) or real.encode(text, **kw)})()
+    for i in range(100):
+        text = " ".join(["often", *(f"rare{i}x{j}" for j in range(10)), "often"])
+        assert encoder.encode([text]) == [np.array(real.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+        assert len(encoder.known) + len(encoder.older) <= 2 * (50 + 11)
+    assert seen.count("often") == 1 and len(seen) == 1001
