@@ -28,7 +28,7 @@ PLANES = 4
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 # A Python process remembers the ids of about twice as many words, of up to 300 bytes each.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 700_000
 # New words given to the tokenizer together; it takes longer per word for long texts.
 WORDS_AT_ONCE = 32
 
